@@ -14,13 +14,18 @@ and Wilkinson (1986), and the Shapiro-Wilk normalising transform of Royston (199
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship these functions to Python workers by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TINY = 1e-300
 _EPS = 1e-16
 _SQRT2 = math.sqrt(2.0)
