@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
+
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
 
@@ -49,6 +51,7 @@ def fit_lognormal(long: DataFrame, mom: DataFrame, key: str = "feature", x: str
     loglik(c) = -n ln(shape) - sum z - n/2 ln(2 pi) - n/2. The search runs over
     t = ln(a - c) in [ln(0.001 R), ln(10 R)] with R = max - a. NULL when R = 0 or n < 3.
     """
+    shared_dir(long.sparkSession)
     vals = distinct_values(long, key, x).persist(StorageLevel.MEMORY_AND_DISK)
     valid = mom.where((F.col("n") >= 3) & (F.col("max") > F.col("min")))
     r = F.col("max") - F.col("min")
@@ -94,6 +97,7 @@ def fit_johnson_su(long: DataFrame, mom: DataFrame, key: str = "feature", x: str
     The search covers xi in [m - 10 s, m + 10 s] and ln(lam) in [ln(0.001 s), ln(100 s)],
     with m the median and s the sample deviation. NULL when s = 0 or n < 4.
     """
+    shared_dir(long.sparkSession)
     vals = distinct_values(long, key, x).persist(StorageLevel.MEMORY_AND_DISK)
     med = vals.groupBy(key).agg(F.percentile(x, 0.5, F.col("cnt").cast("long")).alias("__m"))
     valid = mom.where((F.col("n") >= 4) & (F.col("sd") > 0)).join(med, key)

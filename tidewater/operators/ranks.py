@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
+
 
 def value_positions(long: DataFrame, keys: list[str], value: str, buckets: int = 32) -> DataFrame:
     """For each distinct (keys, value): cnt, rows_before (rows of the group with a smaller value)
@@ -60,6 +62,7 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number", part
     partition, and adds the counts of all earlier partitions. The numbered frame is
     checkpointed so that both uses see the same partitioning.
     """
+    shared_dir(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
