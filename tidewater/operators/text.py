@@ -191,3 +191,18 @@ def sentiment(docs: DataFrame, lexicon: DataFrame, boosters: DataFrame, negators
     compound = F.bround(F.col("__s") / F.sqrt(F.col("__s") * F.col("__s") + 15.0), 4)
     return per.select(*keys, share(F.col("__m")).alias("neg"), share(F.col("__z").cast("double")).alias("neu"),
                       share(F.col("__p")).alias("pos"), compound.alias("compound"))
+
+
+# ------------------------------------------------------------- tokenizers
+
+TOKENIZER_LISTS = ["stop_en", "noun", "noun_exception"]
+
+
+def training_tokens(df: DataFrame, text: str, wordlists: DataFrame, out: str = "tokens") -> DataFrame:
+    """``df`` with ``out``: lower-cased ASCII words of ``text`` (NULL read as ''), English
+    stop words dropped, then noun-lemmatised; order and repeats kept."""
+    from tidewater.functions import text as TX
+    words = df.withColumn("__w", TX.ascii_words(F.col(text)))
+    words = remove_stop_words(words, "__w", "__words", word_list(wordlists, ["stop_en"])).drop("__w")
+    vocab = words.select(F.explode("__words").alias("word")).distinct()
+    return map_tokens(words, "__words", lemma_table(vocab, wordlists), out)

@@ -7,11 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tidewater") -> SparkSession:
-    """A session configured for these jobs: AQE on, UTC clock, small shuffle width for local runs."""
+def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tidewater",
+                  driver_memory: str = "12g") -> SparkSession:
+    """A session configured for these jobs: AQE on, UTC clock, small shuffle width for local runs.
+
+    In local mode the driver heap is the only heap, so it is sized for model scoring too.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
