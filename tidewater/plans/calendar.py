@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import as_of_date, iso_date, parse_money, weekday_name
@@ -32,14 +32,16 @@ def typed_calendar(calendar: DataFrame, carry: list[str] | None = None) -> DataF
     )
 
 
+def unparsed_prices(calendar: DataFrame) -> DataFrame:
+    """One row: the number of price texts present but not readable as money."""
+    return calendar.agg(F.count_if(F.col("price").isNotNull() & parse_money("price").isNull()).alias("unparsed_price"))
+
+
 def store_clean_calendar(calendar: DataFrame, path: str) -> int:
     """Write the typed calendar partitioned by date; returns the number of price texts that
-    did not parse, observed during the same write (no second pass)."""
-    typed = typed_calendar(calendar.withColumn("__price_text", F.col("price")), carry=["__price_text"])
-    obs = Observation("clean_calendar")
-    bad = F.count_if(F.col("__price_text").isNotNull() & F.col("price").isNull()).alias("unparsed_price")
-    write_table(typed.observe(obs, bad).drop("__price_text"), path, partition_by=["date"])
-    n_bad = int(obs.get.get("unparsed_price", 0))
+    did not parse (a second aggregate that reads only the price column)."""
+    write_table(typed_calendar(calendar), path, partition_by=["date"])
+    n_bad = int(unparsed_prices(calendar).first()["unparsed_price"])
     log.info("clean_calendar: %d price texts did not parse", n_bad)
     return n_bad
 
