@@ -109,27 +109,26 @@ def numeric_candidates(listings: DataFrame) -> list[str]:
             and f.name not in NOT_QUANTITATIVE]
 
 
-def numeric_features_long(listings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Long table (id, feature, x) of the numeric features of the price analysis.
-
-    Features: the quantitative columns, the three day counts and price, each once. NULL and
-    NaN are dropped. The feature list depends on the data only through the three most
-    missing columns, applied as a semi-join with a tiny frame, so the plan stays lazy.
-    """
+def feature_names(listings: DataFrame) -> list[str]:
+    """Names of the numeric features of the price analysis: the quantitative columns (numeric,
+    not identifiers or coordinates, not among the three most missing columns), the three day
+    counts and price, each once. Only the three dropped names are collected."""
+    dropped = {r["column"] for r in most_missing_columns(listings).collect()}
+    quantitative = [c for c in numeric_candidates(listings) if c not in dropped]
+    return list(dict.fromkeys(quantitative + DAY_FEATURES + ["price"]))
+
+
+def numeric_features_long(listings: DataFrame, as_of: str = DEFAULT_AS_OF,
+                          names: list[str] | None = None) -> DataFrame:
+    """Long table (id, feature, x) of the numeric features; NULL and NaN are dropped."""
+    names = names or feature_names(listings)
     prepared = prepare_listings(listings, as_of, keep_all=True)
-    candidates = numeric_candidates(listings)
-    names = list(dict.fromkeys(candidates + DAY_FEATURES + ["price"]))
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in names)
     long = prepared.selectExpr("id", f"stack({len(names)}, {stack}) AS (feature, x)")
-    long = long.where(F.col("x").isNotNull() & ~F.isnan("x"))
-    feats = feature_list(listings)
-    return long.join(F.broadcast(feats), "feature", "left_semi")
+    return long.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def feature_list(listings: DataFrame) -> DataFrame:
+def feature_list(listings: DataFrame, names: list[str] | None = None) -> DataFrame:
     """The numeric feature names as a one-column frame (bounded by the column count)."""
-    spark = listings.sparkSession
-    roles = column_roles(listings, most_missing_columns(listings))
-    quantitative = roles.where(F.col("role") == "quantitative").select(F.col("column").alias("feature"))
-    extra = spark.createDataFrame([(c,) for c in DAY_FEATURES + ["price"]], "feature string")
-    return quantitative.unionByName(extra).distinct()
+    names = names or feature_names(listings)
+    return listings.sparkSession.createDataFrame([(c,) for c in names], "feature string")

@@ -19,23 +19,24 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
-def _numeric(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return FT.numeric_features_long(_listings(spark, data_dir), as_of)
-
-
-def _moments(long: DataFrame, listings: DataFrame) -> DataFrame:
+def _moments(long: DataFrame, feats: DataFrame) -> DataFrame:
     """Moments per feature, with a row (n = 0) for a feature that has no present value."""
     mom = ST.moments(long)
-    feats = FT.feature_list(listings)
     return feats.join(mom, "feature", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
 
 
-def _feature_inputs(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, DataFrame]:
-    """The long feature table and its moments, checkpointed: several tests read both."""
-    shared_dir(spark)
+def _feature_inputs(spark: SparkSession, data_dir: str, as_of: str,
+                    reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The long feature table and its moments. With ``reuse`` (several tests read them) both
+    are checkpointed, so the listings are scanned and prepared once."""
     listings = _listings(spark, data_dir)
-    long = FT.numeric_features_long(listings, as_of).checkpoint(eager=True)
-    return long, _moments(long, listings).checkpoint(eager=True)
+    names = FT.feature_names(listings)
+    long = FT.numeric_features_long(listings, as_of, names)
+    if reuse:
+        shared_dir(spark)
+        long = long.checkpoint(eager=True)
+    mom = _moments(long, FT.feature_list(listings, names))
+    return long, (mom.checkpoint(eager=True) if reuse else mom)
 
 
 # ---------------------------------------------------------------- correlations
@@ -44,11 +45,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     """Pearson r of every ordered pair of numeric features, pairwise complete."""
     listings = _listings(spark, data_dir)
     prepared = FT.prepare_listings(listings, as_of, keep_all=True)
-    names = list(dict.fromkeys(FT.numeric_candidates(listings) + FT.DAY_FEATURES + ["price"]))
-    matrix = ST.correlation_matrix(prepared, names)
-    feats = FT.feature_list(listings)
-    kept = matrix.join(F.broadcast(feats.withColumnRenamed("feature", "x")), "x", "left_semi")
-    return kept.join(F.broadcast(feats.withColumnRenamed("feature", "y")), "y", "left_semi").select("x", "y", "n", "r")
+    return ST.correlation_matrix(prepared, FT.feature_names(listings))
 
 
 def correlation_edges(spark: SparkSession, data_dir: str, drop_perfect: bool = False,
@@ -108,7 +105,8 @@ def target_rank_encoding(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 def spearman_with_price(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Spearman rank correlation of each feature (and each encoded category) with price."""
     listings = _listings(spark, data_dir)
-    long = FT.numeric_features_long(listings, as_of).where(F.col("feature") != "price")
+    names = FT.feature_names(listings)
+    long = FT.numeric_features_long(listings, as_of, names).where(F.col("feature") != "price")
     prepared = FT.prepare_listings(listings, as_of)
     enc = target_encode(prepared)
     enc_cols = [f"{f}_E" for f in FT.QUALITATIVE]
@@ -120,9 +118,9 @@ def spearman_with_price(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
     shared_dir(spark)
     pairs = long.unionByName(enc_long).join(price, "id").checkpoint(eager=True)
     rho = ST.spearman(pairs, "feature", "x", "y")
-    names = FT.feature_list(listings).where(F.col("feature") != "price").unionByName(
-        spark.createDataFrame([(c,) for c in enc_cols], "feature string"))
-    res = names.join(rho, "feature", "left").select(
+    all_names = spark.createDataFrame([(c,) for c in names if c != "price"] + [(c,) for c in enc_cols],
+                                      "feature string")
+    res = all_names.join(rho, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "rho")
     return ST.rank_rows(res, [F.col("rho").asc_nulls_last(), F.col("feature").asc()])
 
@@ -168,7 +166,7 @@ def ks_normal(spark: SparkSession, data_dir: str, mu: float = 0.0, sigma: float
 
 def normality_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, as_of: str = AS_OF) -> DataFrame:
     """Six pass/fail flags per feature: true when the test does not reject at ``alpha``."""
-    long, mom = _feature_inputs(spark, data_dir, as_of)
+    long, mom = _feature_inputs(spark, data_dir, as_of, reuse=True)
     passed = lambda p: F.coalesce(p > alpha, F.lit(False))
     sw = ST.shapiro_wilk(long, mom).select("feature", passed(F.col("p")).alias("shapiro"))
     dk = ST.dagostino_k2(mom).select("feature", passed(F.col("p")).alias("dagostino"))
