@@ -108,6 +108,12 @@ def tfidf_long(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     return raw.select(key, "term", (F.col("__raw") / norm).alias("weight"))
 
 
+def tfidf_with(docs: DataFrame, key: str, text: str, tokenizer) -> DataFrame:
+    """TF-IDF of ``text`` tokenized by ``tokenizer``: any function from a text Column to an
+    ``array<string>`` Column (a built-in expression or a pandas UDF)."""
+    return tfidf_long(docs.select(key, tokenizer(F.col(text)).alias("__tokens")), key, "__tokens")
+
+
 # ----------------------------------------------------------------------- reviews
 
 def clean_comments(reviews: DataFrame, stop_words: list[str], text: str = "comments") -> DataFrame:
