@@ -122,7 +122,9 @@ def spearman_with_price(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
                                       "feature string")
     res = all_names.join(rho, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "rho")
-    return ST.rank_rows(res, [F.col("rho").asc_nulls_last(), F.col("feature").asc()])
+    # equal correlations computed in a different order differ in the last bits; rank on a
+    # rounded key so that they tie and fall back to the feature name
+    return ST.rank_rows(res, [F.round("rho", 12).asc_nulls_last(), F.col("feature").asc()])
 
 
 # --------------------------------------------------------------- normality
