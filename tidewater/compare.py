@@ -53,13 +53,28 @@ def duckdb_rows(sql: str, data_dir: str, tables: list[str] | None = None):
     return cols, cur.fetchall()
 
 
-def differences(spark_rows, other_rows, digits: int = 9, limit: int = 5) -> list[str]:
-    """Human-readable differences between two row collections (empty when equal)."""
-    a, b = normalise(spark_rows, digits), normalise(other_rows, digits)
-    if a == b:
-        return []
-    out = [f"rows: spark {len(a)} vs reference {len(b)}"]
-    sa, sb = set(a), set(b)
-    out += [f"only spark: {r}" for r in list(sa - sb)[:limit]]
-    out += [f"only reference: {r}" for r in list(sb - sa)[:limit]]
-    return out
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def differences(spark_rows, other_rows, rel: float = 1e-9, limit: int = 5) -> list[str]:
+    """Human-readable differences between two row collections (empty when equal).
+
+    Rows are paired after sorting on values with doubles cut to 6 significant digits, then
+    doubles are compared with relative tolerance ``rel`` and everything else exactly.
+    """
+    a, b = normalise(spark_rows, 17), normalise(other_rows, 17)
+    if len(a) != len(b):
+        return [f"rows: spark {len(a)} vs reference {len(b)}"]
+
+    def coarse(t):
+        return tuple((x is None, str(_norm(x, 6))) for x in t)
+
+    a.sort(key=coarse)
+    b.sort(key=coarse)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    return [f"spark {x} vs reference {y}" for x, y in bad[:limit]]

@@ -87,3 +87,21 @@ def daily_price(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_A
 def calendar_daily_price(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mean nightly price per future date of available two-guest listings."""
     return daily_price(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)
+
+
+def weekday_price(calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per weekday of future available days: days counted, mean and median price."""
+    date = iso_date("date")
+    rows = calendar.where((F.col("available") == "t") & (date > F.lit(as_of_date(as_of))))
+    rows = rows.select(weekday_name(date).alias("weekday"), F.dayofweek(date).alias("__dow"),
+                       parse_money("price").cast("double").alias("price")).where(F.col("price").isNotNull())
+    return rows.groupBy("weekday", "__dow").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price"),
+        F.percentile("price", 0.5).alias("median_price")).select(
+        "weekday", F.col("__dow").cast("int").alias("day_of_week"), F.col("n").cast("long").alias("n"),
+        "mean_price", "median_price")
+
+
+def calendar_weekday_price(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekday price profile of future available listing-days (weekend premium)."""
+    return weekday_price(read_table(spark, data_dir, "calendar"), as_of)

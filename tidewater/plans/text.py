@@ -115,3 +115,18 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """50-bin histogram of review compound sentiment."""
     return histogram(review_sentiment(spark, data_dir), "compound", bins)
+
+
+def listing_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: scored reviews, mean compound sentiment and the share of reviews with a
+    positive compound score (above 0.05), from every cleaned review of the listing.
+
+    Scores are aggregated per listing before anything else, so a listing holding a large
+    share of all reviews is one partial aggregate per task.
+    """
+    scores = review_sentiment(spark, data_dir)
+    per = scores.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("compound").alias("mean_compound"),
+        F.avg((F.col("compound") > 0.05).cast("double")).alias("positive_share"))
+    return per.select("listing_id", F.col("n_reviews").cast("long").alias("n_reviews"),
+                      "mean_compound", "positive_share")
