@@ -105,3 +105,31 @@ def weekday_price(calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def calendar_weekday_price(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Weekday price profile of future available listing-days (weekend premium)."""
     return weekday_price(read_table(spark, data_dir, "calendar"), as_of)
+
+
+def occupancy_by_area(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per area and week (Monday start) of future dates: listing-days, available days and
+    the booked share (1 - available / days).
+
+    Calendar days are first totalled per listing and week, so only those partial counts meet
+    the listings table in the join, and calendar rows of unknown listings drop out there.
+    """
+    date = iso_date("date")
+    future = calendar.where(date > F.lit(as_of_date(as_of))).select(
+        "listing_id", F.date_trunc("week", date).cast("date").alias("week"),
+        (F.col("available") == "t").cast("int").alias("__avail"))
+    per_listing = future.groupBy("listing_id", "week").agg(
+        F.count(F.lit(1)).alias("__days"), F.sum("__avail").alias("__available"))
+    areas = listings.where(F.col("neighbourhood_cleansed").isNotNull()).select(
+        F.col("id").alias("listing_id"), F.col("neighbourhood_cleansed").alias("neighbourhood"))
+    joined = per_listing.join(areas, "listing_id")
+    out = joined.groupBy("neighbourhood", "week").agg(F.sum("__days").alias("days"),
+                                                      F.sum("__available").alias("available_days"))
+    return out.select("neighbourhood", "week", F.col("days").cast("long").alias("days"),
+                      F.col("available_days").cast("long").alias("available_days"),
+                      (1.0 - F.col("available_days") / F.col("days")).alias("booked_share"))
+
+
+def calendar_occupancy_by_area(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Booked share of future listing-days per area and week."""
+    return occupancy_by_area(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)
