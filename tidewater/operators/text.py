@@ -205,10 +205,11 @@ TOKENIZER_LISTS = ["stop_en", "noun", "noun_exception"]
 
 
 def training_tokens(df: DataFrame, text: str, wordlists: DataFrame, out: str = "tokens") -> DataFrame:
-    """``df`` with ``out``: lower-cased ASCII words of ``text`` (NULL read as ''), English
-    stop words dropped, then noun-lemmatised; order and repeats kept."""
+    """``df`` with ``out`` in place of ``text``: lower-cased ASCII words of ``text`` (NULL read
+    as ''), English stop words dropped, then noun-lemmatised; order and repeats kept. The raw
+    text is dropped once tokenized, so it does not travel through the regrouping shuffle."""
     from tidewater.functions import text as TX
-    words = df.withColumn("__w", TX.ascii_words(F.col(text)))
+    words = df.withColumn("__w", TX.ascii_words(F.col(text))).drop(text)
     words = remove_stop_words(words, "__w", "__words", word_list(wordlists, ["stop_en"])).drop("__w")
     vocab = words.select(F.explode("__words").alias("word")).distinct()
     return map_tokens(words, "__words", lemma_table(vocab, wordlists), out)
