@@ -84,10 +84,12 @@ def category_disparity(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
 def target_encode(prepared: DataFrame) -> DataFrame:
     """id plus ``<feature>_E``, the rank of the value's mean price, for each qualitative feature.
 
-    Level ranks come from one grouped aggregate over all features; each feature then joins
-    its own level table, which holds one row per distinct value.
+    Level ranks come from one grouped aggregate over all features, checkpointed once (one
+    row per feature and value), so the twelve joins read it instead of recomputing it; each
+    feature then joins its own slice.
     """
-    levels = ST.target_rank_levels(_qualitative_long(prepared))
+    shared_dir(prepared.sparkSession)
+    levels = ST.target_rank_levels(_qualitative_long(prepared)).checkpoint(eager=True)
     out = prepared.select("id", *FT.QUALITATIVE)
     for f in FT.QUALITATIVE:
         lv = levels.where(F.col("feature") == f).select(F.col("value").alias(f"__v_{f}"),
