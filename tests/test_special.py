@@ -60,3 +60,14 @@ def test_shapiro_w_matches_direct_sum():
     p_normal = S.shapiro_p(400, _swilk_direct(rng.normal(size=400))[0])
     p_skewed = S.shapiro_p(400, _swilk_direct(rng.lognormal(size=400))[0])
     assert p_skewed < 1e-6 < p_normal
+
+
+def test_published_critical_values():
+    # exact two-sided KS: the 5% critical value for n = 10 is 0.40925
+    assert S.ks_two_sided_p(10, 0.40925) == pytest.approx(0.05, rel=2e-3)
+    # exact two-sided KS: the 1% critical value for n = 20 is 0.35241
+    assert S.ks_two_sided_p(20, 0.35241) == pytest.approx(0.01, rel=5e-3)
+    # Lilliefors: the 5% critical value for n = 20 is about 0.19 (Dallal-Wilkinson approximation)
+    assert S.lilliefors_p(20, 0.190) == pytest.approx(0.05, rel=0.15)
+    # Shapiro-Wilk, n = 3: p is exact, zero at the smallest possible W of 0.75
+    assert S.shapiro_p(3, 0.75) == 0.0 and S.shapiro_p(3, 1.0) == pytest.approx(1.0)
