@@ -34,6 +34,9 @@ def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
         F.col("a").isNotNull() & F.col("b").isNotNull())
     g = long.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.var_pop("a").alias("va"),
                                    F.var_pop("b").alias("vb"), F.covar_pop("a", "b").alias("cab"))
+    # every pair gets a row, n = 0 when no row has both values (the pair list is schema-sized)
+    all_pairs = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    g = all_pairs.join(g, ["i", "j"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
     ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
     r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         ok, F.col("cab") / F.sqrt(F.col("va") * F.col("vb")))

@@ -154,7 +154,7 @@ stats AS (SELECT f.feature, coalesce(m.n, 0) AS n, m.mu, m.lo, m.hi, c.m2, c.m3
   SELECT a.feature AS x, b.feature AS y, count(*) AS n, var_pop(a.x) AS va, var_pop(b.x) AS vb, covar_pop(a.x, b.x) AS cab
   FROM long a JOIN long b USING (id) GROUP BY a.feature, b.feature),
 matrix AS (
-  SELECT x, y, n::BIGINT AS n,
-         CASE WHEN n >= 2 AND va > 0 AND vb > 0 THEN CASE WHEN x = y THEN 1.0 ELSE cab / sqrt(va * vb) END END AS r
-  FROM pairs)
+  SELECT f1.feature AS x, f2.feature AS y, coalesce(p.n, 0)::BIGINT AS n,
+         CASE WHEN p.n >= 2 AND p.va > 0 AND p.vb > 0 THEN CASE WHEN f1.feature = f2.feature THEN 1.0 ELSE p.cab / sqrt(p.va * p.vb) END END AS r
+  FROM features f1 CROSS JOIN features f2 LEFT JOIN pairs p ON p.x = f1.feature AND p.y = f2.feature)
 SELECT x, y, r FROM matrix WHERE x <> y AND r IS NOT NULL AND (r <= -0.7 OR r >= 0.7)
