@@ -66,18 +66,26 @@ def _qualitative_long(prepared: DataFrame) -> DataFrame:
     return prepared.selectExpr("id", "price", f"stack({len(FT.QUALITATIVE)}, {stack}) AS (feature, value)")
 
 
-def anova_by_category(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """One-way ANOVA of price across the values of each qualitative feature."""
+def _anova_all(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    """ANOVA per qualitative feature, with a row (k = 0, n = 0) for a feature left with no
+    complete row."""
     prepared = FT.prepare_listings(_listings(spark, data_dir), as_of)
     res = ST.anova(_qualitative_long(prepared))
-    res = ST.rank_rows(res, [F.col("p").asc_nulls_last(), F.col("feature").asc()])
+    names = spark.createDataFrame([(f,) for f in FT.QUALITATIVE], "feature string")
+    return names.join(res, "feature", "left").select(
+        "feature", F.coalesce(F.col("k"), F.lit(0)).cast("int").alias("k"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "f", "p", "log_p")
+
+
+def anova_by_category(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """One-way ANOVA of price across the values of each qualitative feature."""
+    res = ST.rank_rows(_anova_all(spark, data_dir, as_of), [F.col("p").asc_nulls_last(), F.col("feature").asc()])
     return res.select("feature", "k", "n", "f", "p", "rank")
 
 
 def category_disparity(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """-ln p of each feature's ANOVA, from the log of the F tail so it stays finite."""
-    prepared = FT.prepare_listings(_listings(spark, data_dir), as_of)
-    res = ST.anova(_qualitative_long(prepared)).select("feature", (-F.col("log_p")).alias("disparity"))
+    res = _anova_all(spark, data_dir, as_of).select("feature", (-F.col("log_p")).alias("disparity"))
     return ST.rank_rows(res, [F.col("disparity").desc_nulls_last(), F.col("feature").asc()])
 
 
