@@ -189,3 +189,17 @@ def test_cap_rows_exact_and_reproducible(spark):
     ka = sorted(r["id"] for r in a.collect())
     assert len(ka) == 1000 and ka == sorted(r["id"] for r in b.collect())
     assert LB.cap_rows(rows, 5000, seed=5).count() == 3000
+
+
+def test_cardinality_of_empty_column_is_zero(spark):
+    df = spark.createDataFrame([(None, "x"), (None, "y"), (None, "x")], "a string, b string")
+    got = {r["column"]: r["approx_distinct"] for r in P.approx_cardinality({"t": df}).collect()}
+    assert got == {"a": 0, "b": 2}
+
+
+def test_most_missing_ties_by_name(spark):
+    from tidewater.operators.features import most_missing_columns
+
+    df = spark.createDataFrame([(None, None, None, 1), (None, None, 1, 1)], "d int, b int, c int, a int")
+    got = [(r["rank"], r["column"], r["n_missing"]) for r in most_missing_columns(df).orderBy("rank").collect()]
+    assert got == [(1, "b", 2), (2, "d", 2), (3, "c", 1)]
