@@ -64,7 +64,8 @@ def balanced_rates(cells: DataFrame, margins: dict[str, DataFrame], tolerance: f
             level, goal = Window.partitionBy(name), F.col(f"__{name}")
             rate = F.least(F.exp("tilt"), F.lit(float(MAX_COPIES)))
             reached, slope = F.sum(F.col("size") * rate).over(level), F.sum(F.when(F.exp("tilt") <= MAX_COPIES, F.col("size") * rate)).over(level)
-            step = F.when((goal > 0) & (slope > 0), F.greatest(F.lit(-2.0), F.least(F.lit(2.0), (goal - reached) / slope)))
+            # an upward step is bounded: the sum of exponentials would carry it beyond the target, onto the plateau of the limit
+            step = F.when((goal > 0) & (slope > 0), F.least((goal - reached) / slope, F.when(goal > reached, F.log(goal / reached))))
             state = state.withColumns({"__step": F.coalesce(step, F.lit(0.0)), f"__off_{name}": F.when(goal > 0, F.abs(reached / goal - 1))})
             state = state.withColumn("tilt", F.col("tilt") + F.col("__step")).drop("__step")
             off.append(F.coalesce(F.max(f"__off_{name}"), F.lit(0.0)))
