@@ -2,9 +2,10 @@
 
 Sorting every suffix of a corpus would move each text many times over. Instead, suffixes are
 sampled by content: of every ``min_bytes`` consecutive bytes, the ``SEED``-byte substring with
-the smallest hash is an anchor, so equal strings hold equal anchors at equal places. Only
-anchors that occur twice are kept, and Spark brings equal ones together. There, the suffixes
-that start at the anchor are sorted; a stack scan over their common prefixes yields the tree of
+the smallest hash is an anchor, so equal strings hold equal anchors at equal places. Places
+whose whole surroundings are equal are found by a hash of these. For anchors with different
+surroundings, Spark brings the bytes around them together. There, the suffixes that start at the
+anchor are sorted; a stack scan over their common prefixes yields the tree of
 prefix intervals; and each interval is split wherever its left sides differ. What remains are
 groups of all places that share one string which no neighbouring byte extends.
 """
@@ -21,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.bitmap import bitmap, may_hold
 from tidewater.llm.spans import cut_spans
+from tidewater.llm.store import stored
 from tidewater.llm.words import mix, powers, text_slices
 
 SEED = 24
@@ -29,11 +32,15 @@ _VALUES = np.random.Generator(np.random.PCG64(3)).integers(1, 2**63, 256, dtype=
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def anchors_of(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of one text: in every ``window`` bytes, the last
-    ``SEED``-byte substring among those with the smallest hash."""
+def anchors_of(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of one text, and hashes of their surroundings.
+
+    In every ``window`` bytes, the anchor is the last ``SEED``-byte substring among those with the
+    smallest hash. Its surroundings reach ``window`` bytes forward from its start and as far back
+    as such a window can.
+    """
     if len(data) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     n, r, h = len(data) - SEED + 1, powers(SEED), _VALUES[data]
     for length in (1, 2, 4):
         h = h[:-length] * r[length] + h[length:]
@@ -45,37 +52,42 @@ def anchors_of(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         lowest = np.minimum(lowest[:-step], lowest[step:])
         reach += step
     places = (_LOW - (lowest[np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))] & _LOW)).astype(np.int64)
-    return places, h[places]
+    around = mix(np.minimum(places, window - SEED).astype(np.uint64) * np.uint64(2 * window) + np.minimum(len(data) - places, window).astype(np.uint64))
+    for step in [*range(SEED - window, window - SEED, SEED), window - SEED]:  # overlapping seeds cover every byte
+        around = mix(around + h[np.clip(places + step, 0, n - 1)])
+    return places, h[places], around
 
 
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
-                found = [anchors_of(data[a:b], window) for a, b in zip(offsets[:-1], offsets[1:])]
-                ids = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), [len(p) for p, _ in found])
+                places, anchors, around = zip(*(anchors_of(data[a:b], window) for a, b in zip(offsets[:-1], offsets[1:])))
+                ids = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), [len(p) for p in places])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([h for _, h in found]).view(np.int64)), pa.array(ids),
-                     pa.array(np.concatenate([p for p, _ in found]))], names=["anchor", "doc_id", "place"])
+                    [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(np.concatenate(around).view(np.int64)), pa.array(ids),
+                     pa.array(np.concatenate(places).astype(np.int32))], names=["anchor", "around", "doc_id", "place"])
     return run
 
 
-def _contexts(window: int):
-    """The bytes around each anchor: backwards from it, and forwards from its first byte."""
+def _contexts(window: int, wanted):
+    """The bytes around each wanted anchor: backwards from it, and forwards from its first byte."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "doc_id", "place", "before", "after"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         for batch in batches:
-            rows = []
-            for doc_id, text, anchors, places in zip(*(batch.column(i) for i in range(4))):
-                doc_id, text = doc_id.as_py(), text.as_py()
-                rows += [(anchor, doc_id, p, text[max(0, p - window + SEED):p][::-1], text[p:p + window])
-                         for anchor, p in zip(anchors.as_py(), places.as_py())]
-                if len(rows) > 20_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+            for part, data, offsets in text_slices(batch, "text"):
+                anchors, ids, places, before, after = [], [], [], [], []
+                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
+                    at, found, _ = anchors_of(data[a:b], window)
+                    keep = may_hold(wanted.value, found)
+                    text, at = data[a:b].tobytes(), at[keep]
+                    anchors.append(found[keep])
+                    ids += [doc_id] * len(at)
+                    places.append(at)
+                    before += [text[max(0, p - window + SEED):p][::-1] for p in at.tolist()]
+                    after += [text[p:p + window] for p in at.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(ids, pa.int64()), pa.array(np.concatenate(places)),
+                     pa.array(after, pa.binary()), pa.array(before, pa.binary())], names=["anchor", "doc_id", "place", "after", "before"])
     return run
 
 
@@ -122,33 +134,26 @@ def repeat_groups(rows: list[tuple[bytes, bytes]], min_bytes: int) -> Iterator[t
 
 def _repeats(min_bytes: int):
     def of_anchor(rows: Iterator[tuple]) -> Iterator[tuple]:
-        contexts, firsts, copies = [], [], []
-        for (after, before), same in groupby(rows, key=itemgetter(3, 4)):
-            first = next(same)[1:3]
-            contexts.append((after, before))
-            firsts.append(first)
-            copied = False
-            for row in same:  # given out at once: however many copies there are, one context is held
-                copied = True
-                if len(before) + len(after) >= min_bytes:
-                    yield before, after, len(before), len(after), *row[1:3], False
-            copies.append(copied)
-            if copied and len(before) + len(after) >= min_bytes:
-                yield before, after, len(before), len(after), *first, True
+        contexts, firsts = [], []
+        for context, same in groupby(rows, key=itemgetter(3, 4)):  # copies of a whole context are known already
+            contexts.append(context)
+            firsts.append(next(same)[1:3])
         if len(contexts) > 1:
             for members, before, after in repeat_groups(contexts, min_bytes):
                 earliest = min(firsts[i] for i in members)
+                text = contexts[members[0]][1][:before][::-1] + contexts[members[0]][0][:after]
+                repeat = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True)
                 for i in members:
-                    yield contexts[i][1][:before], contexts[i][0][:after], before, after, *firsts[i], firsts[i] == earliest
+                    doc_id, place = firsts[i]
+                    yield repeat, doc_id, place - before, place + after, firsts[i] == earliest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, types = ["repeat", "doc_id", "start", "end", "earliest"], [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+        names, types = ["repeat", "doc_id", "start", "end", "earliest"], [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
         stream = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         out = []
         for _, rows in groupby(stream, key=itemgetter(0)):
-            for before, after, left, right, doc_id, place, earliest in of_anchor(rows):
-                digest = hashlib.blake2b(before[::-1] + after, digest_size=16).digest()
-                out.append((digest, doc_id, place - left, place + right, earliest))
+            for row in of_anchor(rows):
+                out.append(row)
                 if len(out) >= 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
                     out = []
@@ -160,24 +165,28 @@ def _repeats(min_bytes: int):
 def repeated_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """All places of every repeated string around an anchor.
 
-    Returns repeat (digest of the string), doc_id, start, end (half-open, in UTF-8 bytes) and
+    Returns repeat (64-bit digest of the string), doc_id, start, end (half-open, in UTF-8 bytes) and
     earliest (whether it is the first place by doc_id, then position). Strings reach up to
-    ``min_bytes`` beyond their anchor; a longer repeat is a chain of overlapping ones. Every
+    ``min_bytes`` beyond their anchor (an end may lie behind the text's); a longer repeat is a chain of overlapping ones. Every
     string of ``min_bytes`` that occurs twice lies within one of them.
     """
     if min_bytes < 2 * SEED:
         raise ValueError(f"min_bytes must be at least {2 * SEED}")
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchors(min_bytes), "anchor long, doc_id long, place long")
-    order = Window.partitionBy("anchor").orderBy("doc_id", "place")
-    twice = F.lag("place").over(order).isNotNull() | F.lead("place").over(order).isNotNull()
-    places = (anchors.withColumn("twice", twice).filter("twice").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("a")))
-    contexts = (texts.join(places, "doc_id").select("doc_id", "text", "a.anchor", "a.place")
-                .mapInArrow(_contexts(min_bytes), "anchor long, doc_id long, place long, before binary, after binary"))
-    return (contexts.select("anchor", "doc_id", "place", "after", "before").repartition("anchor")
-            .sortWithinPartitions("anchor", "after", "before", "doc_id", "place")
-            .mapInArrow(_repeats(min_bytes), "repeat binary, doc_id long, start long, end long, earliest boolean"))
+    anchors = texts.mapInArrow(_anchors(min_bytes), "anchor long, around long, doc_id long, place int")
+    order = Window.partitionBy("anchor").orderBy("around", "doc_id", "place")
+    last, following = (shift("around").over(order) for shift in (F.lag, F.lead))
+    twice = stored(anchors.withColumns({"copy": F.coalesce(last == F.col("around"), F.lit(False)), "copied": F.coalesce(following == F.col("around"), F.lit(False)),
+                                        "twice": last.isNotNull() | following.isNotNull()}).filter("twice").drop("twice"), "anchors")
+    whole = twice.filter("copy or copied").select(
+        F.col("around").alias("repeat"), "doc_id", F.greatest(F.lit(0), F.col("place") - min_bytes + SEED).cast("long").alias("start"),
+        (F.col("place") + min_bytes).cast("long").alias("end"), (~F.col("copy")).alias("earliest"))
+    differing = twice.groupBy("anchor").agg(F.min("around").alias("a"), F.max("around").alias("b")).filter("a < b")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(differing, "anchor"))
+    contexts = texts.mapInArrow(_contexts(min_bytes, wanted), "anchor long, doc_id long, place long, after binary, before binary")
+    partial = (contexts.repartition("anchor").sortWithinPartitions("anchor", "after", "before", "doc_id", "place")
+               .mapInArrow(_repeats(min_bytes), "repeat long, doc_id long, start long, end long, earliest boolean"))
+    return whole.union(partial)
 
 
 def dedup_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:

@@ -34,7 +34,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 256)
             for doc_id, text, starts, ends in zip(*(part.column(i) for i in range(4))):
                 data = text.as_py() or b""
-                runs = merged(list(zip(starts.as_py() or (), ends.as_py() or ())))
+                runs = merged([(start, min(end, len(data))) for start, end in zip(starts.as_py() or (), ends.as_py() or ())])
                 pieces, last = [], 0
                 for start, end in runs:
                     pieces.append(data[last:start])
