@@ -4,6 +4,11 @@ Two sets that are similar enough must share one of their rarest elements, so onl
 prefix of each set, in a common order from rare to frequent, is joined. Length, position and
 suffix filters drop most pairs inside that join; each remaining pair is verified once, on the
 whole sets.
+
+Where many documents share a rare element, comparing all their pairs would grow with the square
+of the group. There, each is first compared with a few of the group only. Links found that way
+join most of the group, and afterwards just pairs that are not yet in one group are compared, so
+the groups are exact.
 """
 
 from __future__ import annotations
@@ -12,18 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.bitmap import bitmap, may_hold
 from tidewater.llm.components import components
 from tidewater.llm.counters import counted
 from tidewater.llm.store import stored
 from tidewater.llm.words import mix, shingle_sets, text_slices, word_hashes
 
 #: Shingle frequencies are counted in this many counters. The order only has to be the same everywhere.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: Classes of the suffix filter: sets that share enough elements also hold similar numbers of each class.
 CLASSES = 8
+#: Documents with one rare element in common from which on they are first compared with a few of them.
+CROWD, ROUNDS = 40, 4
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -32,30 +40,29 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _place(elements: np.ndarray) -> np.ndarray:
-    return (elements >> np.uint64(44)).astype(np.int64)
+    return (elements >> np.uint64(46)).astype(np.int64)
 
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """Counts of shingle hashes over all texts, in a table of fixed size (4 MB)."""
+    """Counts of shingle hashes over all texts, in a table of fixed size (1 MB)."""
     found = counted(texts, COUNTERS, lambda batch: (_place(elements) for _, elements in _sets(batch, size)))
     return np.minimum(found, 2**31 - 1).astype(np.int32)
 
 
 def _prefixes(size: int, percent: int, frequencies):
-    """n, a 128-bit digest of the set, its prefix in rare-first order, and its size by class."""
+    """n, a digest of the set, its prefix in rare-first order, and its size by class (a byte each)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequencies.value
-        names = ["doc_id", "n", "h", "g", "prefix", "classes"]
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+        names, types = ["doc_id", "n", "digest", "classes", "prefix"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
             for doc_id, elements in _sets(batch, size):
                 n = len(elements)
-                digest = np.array([mix(elements).sum(), mix(elements ^ np.uint64(0x5BD1E995)).sum()], np.uint64).view(np.int64)
+                digest = mix(mix(elements).sum(keepdims=True) + np.uint64(n)).view(np.int64)
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((elements, often[_place(elements)]))
-                classes = np.bincount((elements & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-                rows.append((doc_id, n, *digest.tolist(), elements[order[:length]].view(np.int64), classes))
+                classes = np.bincount((elements & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES).astype(np.uint8).view(np.int64)
+                rows.append((doc_id, n, digest[0], classes[0], elements[order[:length]].view(np.int64)))
                 if len(rows) == 1000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                     rows = []
@@ -64,53 +71,78 @@ def _prefixes(size: int, percent: int, frequencies):
     return run
 
 
-def _whole_sets(size: int):
+def _whole_sets(size: int, wanted):
+    """Sets of the documents in the bitmap ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in _sets(batch, size):
-                rows.append(row)
-                if len(rows) == 200:
-                    yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1].view(np.int64) for r in rows], pa.list_(pa.int64()))], names=["id", "elements"])
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1].view(np.int64) for r in rows], pa.list_(pa.int64()))], names=["id", "elements"])
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
+            for part, data, offsets in text_slices(batch, "text"):
+                sets = [found.view(np.int64) for found in shingle_sets(*word_hashes(data, offsets), size)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "elements"])
     return run
 
 
-def similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
-    """Links between all different shingle sets with a Jaccard similarity of ``percent`` or more.
+def _apart(a: Column, b: Column) -> Column:
+    """At least so many elements are in just one of the sets, by their sizes in each class modulo 256."""
+    def gap(i: int) -> Column:
+        d = F.pmod(F.shiftrightunsigned(a, 8 * i).bitwiseAND(255) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(255), F.lit(256))
+        return F.least(d, 256 - d)
+    return sum((gap(i) for i in range(1, CLASSES)), gap(0))
 
-    Returns ``members`` (doc_id, n_shingles, id: the smallest doc_id with the same set, itself
-    for an empty set) and ``links`` (a, b, n_shared), once for each pair of ids.
-    """
-    texts = docs.filter("doc_id is not null").select("doc_id", F.col("text"))
-    context = docs.sparkSession.sparkContext
-    frequencies = context.broadcast(shingle_frequencies(texts, size))
-    schema = "doc_id long, n int, h long, g long, prefix array<long>, classes array<int>"
-    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), schema), "prefixes")
-    first = sets.filter("n > 0").groupBy("n", "h", "g").agg(F.min("doc_id").alias("id"))
-    members = (sets.select("doc_id", "n", "h", "g").join(first, ["n", "h", "g"], "left")
-               .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("id", "doc_id").alias("id")))
-    single = (sets.filter("n > 0").join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-              .dropDuplicates(["doc_id"]))
-    entries = single.select("doc_id", "n", "classes", F.posexplode("prefix").alias("at", "element"))
-    x = entries.select("element", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("classes").alias("c_a"))
-    y = entries.select("element", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("classes").alias("c_b"))
-    needed = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))  # shared elements that the threshold asks for
-    shorter_first = (F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))
-    by_length = 100 * F.col("n_a") >= percent * F.col("n_b")
-    by_position = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= needed
-    apart = sum((F.abs(F.col("c_a")[i] - F.col("c_b")[i]) for i in range(CLASSES)), F.lit(0))
-    by_suffix = apart <= F.col("n_a") + F.col("n_b") - 2 * needed
-    pairs = x.join(y, (x.element == y.element) & shorter_first & by_length & by_position & by_suffix).select("a", "b").distinct()
-    pairs = stored(pairs, "pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = stored(texts.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_whole_sets(size), "id long, elements array<long>"), "sets")
+
+def _may_be_similar(percent: int) -> Column:
+    """Length, position and suffix filter for entries ``x`` and ``y`` with a common element."""
+    n_x, n_y, at_x, at_y = (F.col(c) for c in ("x.n", "y.n", "x.at", "y.at"))
+    needed = F.ceil(percent * (n_x + n_y) / (100 + percent))  # common elements that the threshold asks for
+    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (F.least(at_x, at_y) + F.least(n_x - at_x, n_y - at_y) >= needed)
+            & (_apart(F.col("x.classes"), F.col("y.classes")) <= n_x + n_y - 2 * needed))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents whose whole sets are similar enough."""
+    pairs = stored(pairs.distinct(), "pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap(asked, "id"))
+    whole = stored(texts.mapInArrow(_whole_sets(size, wanted), "id long, elements array<long>").dropDuplicates(["id"]), "sets")
     both = (pairs.join(whole.select(F.col("id").alias("a"), F.col("elements").alias("e_a")), "a")
             .join(whole.select(F.col("id").alias("b"), F.col("elements").alias("e_b")), "b"))
-    shared = both.select("a", "b", F.size(F.array_intersect("e_a", "e_b")).cast("long").alias("n_shared"), (F.size("e_a") + F.size("e_b")).alias("n_both"))
-    return members, shared.filter(100 * F.col("n_shared") >= percent * (F.col("n_both") - F.col("n_shared"))).drop("n_both")
+    shared = both.select("a", "b", F.size(F.array_intersect("e_a", "e_b")).alias("s"), (F.size("e_a") + F.size("e_b")).alias("n"))
+    return stored(shared.filter(100 * F.col("s") >= percent * (F.col("n") - F.col("s"))).select("a", "b"), "similar")
+
+
+def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, id, component): the smallest doc_id with the same set, and that of its group."""
+    texts = docs.filter("doc_id is not null").select("doc_id", F.col("text"))
+    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
+    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), "doc_id long, n int, digest long, classes long, prefix array<long>"), "prefixes")
+    first = stored(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "first")
+    # equal sets have equal entries, of which one stays; elements of just one set can't link
+    entries = (sets.select("digest", "n", "classes", F.posexplode("prefix").alias("at", "element")).repartition("element")
+               .dropDuplicates(["element", "digest"]).withColumn("crowd", F.count("*").over(Window.partitionBy("element"))).filter("crowd > 1"))
+    entries = stored(stored(entries, "entries").join(first, "digest").drop("digest"), "entries")
+
+    links, groups = None, None
+    rounds = 0 if entries.filter(F.col("crowd") > CROWD).isEmpty() else ROUNDS
+    x_columns = ["id", "n", "classes", "at", "element"]
+    for turn in range(rounds + 1):
+        known = entries.withColumn("component", F.col("id")) if groups is None else entries.join(groups, "id", "left")
+        held = known.withColumn("component", F.coalesce("component", "id"))
+        x = y = held
+        if turn < rounds:
+            crowded = held.filter(F.col("crowd") > CROWD)
+            chosen = F.min_by(F.struct(*x_columns, "component"), F.xxhash64("id", F.lit(turn)))
+            x, y = crowded.groupBy("element").agg(chosen.alias("x")).select("x.*"), crowded
+        one_order = F.lit(True) if turn < rounds else F.col("x.id") < F.col("y.id")
+        pairs = (x.alias("x").join(y.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
+                                   & one_order & _may_be_similar(percent))
+                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+        found = _verified(pairs, texts, size, percent)
+        links = found if links is None else links.union(found)
+        if turn < rounds and found.isEmpty():
+            continue
+        groups = stored(components(links), "groups")
+    return (sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("digest")).alias("digest"))
+            .join(first, "digest", "left").withColumn("id", F.coalesce("id", "doc_id")).drop("digest").join(groups, "id", "left"))
 
 
 def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -122,10 +154,7 @@ def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     nothing. Rows without doc_id are left out. Rows that repeat a doc_id get a row each; if their
     texts differ, one of them is compared. Other columns are ignored.
     """
-    members, links = similar_sets(docs, size, percent)
-    groups = components(links)
-    return (members.join(groups, "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    return similar_groups(docs, size, percent).select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
