@@ -30,6 +30,8 @@ from tidewater.llm.words import mix, shingle_sets, text_slices, word_hashes
 COUNTERS = 1 << 18
 #: Classes of the suffix filter: sets that share enough elements also hold similar numbers of each class.
 CLASSES = 8
+#: Classes of the finer profile that candidate pairs are compared by before their sets are read.
+PROFILE = 128
 #: Documents with one rare element in common from which on they are first compared with a few of them.
 CROWD, ROUNDS = 40, 4
 
@@ -53,7 +55,8 @@ def _prefixes(size: int, percent: int, frequencies):
     """n, a digest of the set, its prefix in rare-first order, and its size by class (a byte each)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequencies.value
-        names, types = ["doc_id", "n", "digest", "classes", "prefix"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+        names, types = ["doc_id", "n", "digest", "classes", "profile", "prefix"], [
+            pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
             for doc_id, elements in _sets(batch, size):
@@ -62,7 +65,8 @@ def _prefixes(size: int, percent: int, frequencies):
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((elements, often[_place(elements)]))
                 classes = np.bincount((elements & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES).astype(np.uint8).view(np.int64)
-                rows.append((doc_id, n, digest[0], classes[0], elements[order[:length]].view(np.int64)))
+                profile = np.minimum(np.bincount((elements >> np.uint64(8) & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8)
+                rows.append((doc_id, n, digest[0], classes[0], profile.tobytes(), elements[order[:length]].view(np.int64)))
                 if len(rows) == 1000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                     rows = []
@@ -98,9 +102,23 @@ def _may_be_similar(percent: int) -> Column:
             & (_apart(F.col("x.classes"), F.col("y.classes")) <= n_x + n_y - 2 * needed))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _close(percent: int):
+    """Pairs whose profiles allow the similarity. Counts stop at 255, which only brings profiles closer."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16) for c in ("p_a", "p_b"))
+            n = batch.column("n").to_numpy()
+            keep = np.abs(a - b).sum(1) <= n - 2 * -(-percent * n // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+    return run
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of documents whose whole sets are similar enough."""
-    pairs = stored(pairs.distinct(), "pairs")
+    profiles = sets.select("doc_id", "n", "profile").dropDuplicates(["doc_id"])
+    x, y = (profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("profile").alias(f"p_{c}")) for c in "ab")
+    pairs = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).cast("long").alias("n"), "p_a", "p_b")
+    pairs = stored(pairs.mapInArrow(_close(percent), "a long, b long"), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = texts.sparkSession.sparkContext.broadcast(bitmap(asked, "id"))
     whole = stored(texts.mapInArrow(_whole_sets(size, wanted), "id long, elements array<long>").dropDuplicates(["id"]), "sets")
@@ -114,7 +132,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, id, component): the smallest doc_id with the same set, and that of its group."""
     texts = docs.filter("doc_id is not null").select("doc_id", F.col("text"))
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
-    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), "doc_id long, n int, digest long, classes long, prefix array<long>"), "prefixes")
+    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), "doc_id long, n int, digest long, classes long, profile binary, prefix array<long>"), "prefixes")
     first = stored(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "first")
     # equal sets have equal entries, of which one stays; elements of just one set can't link
     entries = (sets.select("digest", "n", "classes", F.posexplode("prefix").alias("at", "element")).repartition("element")
@@ -136,7 +154,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         pairs = (x.alias("x").join(y.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
                                    & one_order & _may_be_similar(percent))
                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-        found = _verified(pairs, texts, size, percent)
+        found = _verified(pairs, sets, texts, size, percent)
         links = found if links is None else links.union(found)
         if turn < rounds and found.isEmpty():
             continue

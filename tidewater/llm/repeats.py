@@ -132,13 +132,27 @@ def repeat_groups(rows: list[tuple[bytes, bytes]], min_bytes: int) -> Iterator[t
                 yield members, before, after
 
 
-def _repeats(min_bytes: int):
+def _repeats(min_bytes: int, later_only: bool):
+    def later(contexts: list, firsts: list) -> Iterator[tuple]:
+        """One span for each place with an earlier copy: all its repeats hold the anchor, so they form one run."""
+        reach: dict[int, tuple[int, int]] = {}
+        for members, before, after in repeat_groups(contexts, min_bytes):
+            earliest = min(members, key=firsts.__getitem__)
+            for i in members:
+                if i != earliest:
+                    a, b = reach.get(i, (0, 0))
+                    reach[i] = max(a, before), max(b, after)
+        for i, (before, after) in reach.items():
+            yield 0, firsts[i][0], firsts[i][1] - before, firsts[i][1] + after, False
+
     def of_anchor(rows: Iterator[tuple]) -> Iterator[tuple]:
         contexts, firsts = [], []
         for context, same in groupby(rows, key=itemgetter(3, 4)):  # copies of a whole context are known already
             contexts.append(context)
             firsts.append(next(same)[1:3])
-        if len(contexts) > 1:
+        if len(contexts) > 1 and later_only:
+            yield from later(contexts, firsts)
+        elif len(contexts) > 1:
             for members, before, after in repeat_groups(contexts, min_bytes):
                 earliest = min(firsts[i] for i in members)
                 text = contexts[members[0]][1][:before][::-1] + contexts[members[0]][0][:after]
@@ -162,7 +176,7 @@ def _repeats(min_bytes: int):
     return run
 
 
-def repeated_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def repeated_strings(docs: DataFrame, min_bytes: int = 100, later_only: bool = False) -> DataFrame:
     """All places of every repeated string around an anchor.
 
     Returns repeat (64-bit digest of the string), doc_id, start, end (half-open, in UTF-8 bytes) and
@@ -185,7 +199,7 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap(differing, "anchor"))
     contexts = texts.mapInArrow(_contexts(min_bytes, wanted), "anchor long, doc_id long, place long, after binary, before binary")
     partial = (contexts.repartition("anchor").sortWithinPartitions("anchor", "after", "before", "doc_id", "place")
-               .mapInArrow(_repeats(min_bytes), "repeat long, doc_id long, start long, end long, earliest boolean"))
+               .mapInArrow(_repeats(min_bytes, later_only), "repeat long, doc_id long, start long, end long, earliest boolean"))
     return whole.union(partial)
 
 
@@ -197,4 +211,4 @@ def dedup_strings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     NULL texts count as empty. Rows without doc_id lose nothing and cause no loss elsewhere.
     Rows with the same doc_id and text count as one document. Other columns are ignored.
     """
-    return cut_spans(docs, repeated_strings(docs, min_bytes).filter("not earliest").select("doc_id", "start", "end"))
+    return cut_spans(docs, repeated_strings(docs, min_bytes, later_only=True).filter("not earliest").select("doc_id", "start", "end"))
