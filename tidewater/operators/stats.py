@@ -150,7 +150,7 @@ def jarque_bera(mom: DataFrame, key: str = "feature") -> DataFrame:
 
 def dagostino_k2(mom: DataFrame, key: str = "feature") -> DataFrame:
     """K^2 = Z(skewness)^2 + Z(kurtosis)^2 and p = exp(-K^2 / 2); NULL when n < 8 or constant."""
-    n = F.col("n").cast("double")
+    n = F.when(F.col("n") >= 8, F.col("n")).cast("double")  # NULL for small samples, whose terms divide by zero
     # D'Agostino (1970) transform of the skewness
     y = F.col("skew") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))

@@ -79,8 +79,8 @@ def daily_price(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_A
     rows = rows.select("listing_id", date.alias("date"), price.alias("price")).where(F.col("price").isNotNull())
     hosts = listings.where(F.col("accommodates") == guests).select(F.col("id").alias("listing_id"))
     kept = rows.join(hosts, "listing_id", "left_semi")
-    return kept.groupBy("date").agg(F.avg("price").alias("__avg"), F.count(F.lit(1)).alias("n")).select(
-        "date", weekday_name("date").alias("weekday"), F.col("__avg").cast("long").alias("avg_price"),
+    return kept.groupBy("date").agg(F.expr("sum(price) div count(1)").alias("avg_price"), F.count(F.lit(1)).alias("n")).select(
+        "date", weekday_name("date").alias("weekday"), "avg_price",
         F.col("n").cast("long").alias("n"))
 
 

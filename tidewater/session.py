@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, models and stream checkpoints of the named analyses go below it, so
-    that every executor can reach them and a lost executor loses nothing.
+    that every executor can reach them and a lost executor loses nothing. Where it is unset, a
+    session inside one process gets a temporary folder; on a cluster it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        path = tempfile.mkdtemp(prefix="tidewater-")  # one process: its own disk is shared
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
