@@ -39,6 +39,17 @@ def test_lognormal_search(spark, sample):
     assert r["loglik"] == pytest.approx(_lognormal_loglik(x, r["loc"]), rel=1e-9)
 
 
+def test_johnson_search_finds_the_peak_at_a_frequent_value(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([np.zeros(180), np.round(rng.lognormal(2.0, 1.0, size=120), 1)])
+    df = spark.createDataFrame([("f", float(v)) for v in x], "feature string, x double")
+    r = FI.fit_johnson_su(df, ST.moments(df)).first()
+    s = float(x.std(ddof=1))
+    lams = np.exp(np.linspace(math.log(0.001 * s), math.log(100 * s), 121))
+    best = max(_johnson_loglik(x, v + step * lam, lam) for v in np.unique(x) for lam in lams for step in (-1, -0.3, 0, 0.3, 1))
+    assert r["loglik"] >= best - 1e-4 * abs(best)
+
+
 def test_johnson_search(spark, sample):
     x, df = sample
     r = FI.fit_johnson_su(df, ST.moments(df)).first()

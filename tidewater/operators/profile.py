@@ -72,6 +72,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("n_missing"),
         F.count("value").alias("n_distinct"),
     )
+    names = df.sparkSession.createDataFrame([(f.name, i + 1) for i, f in enumerate(fields)], "column string, position int")
+    prof = names.join(prof.drop("position"), "column", "left").na.fill(0)  # an empty table has its columns too
     rows = F.col("n_present") + F.col("n_missing")
     return prof.select(
         F.col("column"), F.col("position").cast("int").alias("position"),

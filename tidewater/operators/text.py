@@ -133,10 +133,14 @@ def clean_comments(reviews: DataFrame, stop_words: list[str], text: str = "comme
     return staged.withColumn("clean", clean).drop("__tokens", "__kept")
 
 
+def review_words(docs: DataFrame, text: str = "clean", *carry: str) -> DataFrame:
+    """One row per occurrence of a word, with the columns ``carry`` of its document."""
+    return docs.select(*carry, F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TX.REVIEW_WORD), 0)).alias("word"))
+
+
 def word_counts(docs: DataFrame, text: str = "clean") -> DataFrame:
     """Total occurrences per word (runs of 2+ letters, digits or '_', lower-cased): (word, n)."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TX.REVIEW_WORD), 0)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return review_words(docs, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 BOOST = 0.293

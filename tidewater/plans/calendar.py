@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import as_of_date, iso_date, parse_money, weekday_name
@@ -17,6 +17,13 @@ log = logging.getLogger(__name__)
 CLEAN_COLUMNS = ["listing_id", "date", "available", "price", "weekday", "minimum_nights", "maximum_nights"]
 
 
+def days_after(as_of: str) -> Column:
+    """The date lies after ``as_of``. Dates are ISO text, so the text comparison, which reaches the
+    Parquet scan, keeps all rows that the parsed date keeps."""
+    day = as_of_date(as_of)
+    return (F.col("date") > F.lit(day.isoformat())) & (iso_date("date") > F.lit(day))
+
+
 def typed_calendar(calendar: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Parsed date, boolean availability, DECIMAL(18,2) price and weekday; repeats kept.
 
@@ -39,8 +46,11 @@ def unparsed_prices(calendar: DataFrame) -> DataFrame:
 
 def store_clean_calendar(calendar: DataFrame, path: str) -> int:
     """Write the typed calendar partitioned by date; returns the number of price texts that
-    did not parse (a second aggregate that reads only the price column)."""
-    write_table(typed_calendar(calendar), path, partition_by=["date"])
+    did not parse (a second aggregate that reads only the price column).
+
+    Rows are gathered by date first, so that a date gets few files; adaptive execution splits
+    dates that are too large for one task and joins small ones."""
+    write_table(typed_calendar(calendar).hint("rebalance", F.col("date")), path, partition_by=["date"])
     n_bad = int(unparsed_prices(calendar).first()["unparsed_price"])
     log.info("clean_calendar: %d price texts did not parse", n_bad)
     return n_bad
@@ -56,7 +66,7 @@ def clean_calendar(spark: SparkSession, data_dir: str, path: str | None = None)
 def daily_availability(calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Available listing-days per future date (date > as_of), with weekday."""
     date = iso_date("date")
-    rows = calendar.where((F.col("available") == "t") & (date > F.lit(as_of_date(as_of))))
+    rows = calendar.where((F.col("available") == "t") & days_after(as_of))
     return rows.groupBy(date.alias("date")).agg(F.count(F.lit(1)).alias("n_available")).select(
         "date", weekday_name("date").alias("weekday"), F.col("n_available").cast("long").alias("n_available"))
 
@@ -75,7 +85,7 @@ def daily_price(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_A
     """
     date = iso_date("date")
     price = parse_money("price")
-    rows = calendar.where((F.col("available") == "t") & (date > F.lit(as_of_date(as_of))))
+    rows = calendar.where((F.col("available") == "t") & days_after(as_of))
     rows = rows.select("listing_id", date.alias("date"), price.alias("price")).where(F.col("price").isNotNull())
     hosts = listings.where(F.col("accommodates") == guests).select(F.col("id").alias("listing_id"))
     kept = rows.join(hosts, "listing_id", "left_semi")
@@ -92,7 +102,7 @@ def calendar_daily_price(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 def weekday_price(calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per weekday of future available days: days counted, mean and median price."""
     date = iso_date("date")
-    rows = calendar.where((F.col("available") == "t") & (date > F.lit(as_of_date(as_of))))
+    rows = calendar.where((F.col("available") == "t") & days_after(as_of))
     rows = rows.select(weekday_name(date).alias("weekday"), F.dayofweek(date).alias("__dow"),
                        parse_money("price").cast("double").alias("price")).where(F.col("price").isNotNull())
     return rows.groupBy("weekday", "__dow").agg(
@@ -115,7 +125,7 @@ def occupancy_by_area(calendar: DataFrame, listings: DataFrame, as_of: str = DEF
     the listings table in the join, and calendar rows of unknown listings drop out there.
     """
     date = iso_date("date")
-    future = calendar.where(date > F.lit(as_of_date(as_of))).select(
+    future = calendar.where(days_after(as_of)).select(
         "listing_id", F.date_trunc("week", date).cast("date").alias("week"),
         (F.col("available") == "t").cast("int").alias("__avail"))
     per_listing = future.groupBy("listing_id", "week").agg(
@@ -133,3 +143,28 @@ def occupancy_by_area(calendar: DataFrame, listings: DataFrame, as_of: str = DEF
 def calendar_occupancy_by_area(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Booked share of future listing-days per area and week."""
     return occupancy_by_area(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)
+
+
+def monthly_earnings(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per area and month of future nights: listings, booked nights and what they earn.
+
+    A night is one listing and date, however many rows repeat it. It is booked if any row says so
+    and earns the lowest price of those rows. Nights are summed per listing and month before they
+    meet the listings table.
+    """
+    booked = F.col("available") == "f"
+    nights = calendar.where(days_after(as_of)).groupBy("listing_id", iso_date("date").alias("date")).agg(
+        F.max(booked).alias("booked"), F.min(F.when(booked, parse_money("price"))).alias("price"))
+    per_listing = nights.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.count_if("booked").alias("booked"), F.count_if(F.col("booked") & F.col("price").isNull()).alias("unpriced"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("earned"))
+    areas = listings.select(F.col("id").alias("listing_id"), F.col("neighbourhood_cleansed").alias("neighbourhood"))
+    out = per_listing.join(areas, "listing_id").groupBy("neighbourhood", "month").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.sum("booked").alias("booked_nights"),
+        F.sum("unpriced").alias("unpriced_nights"), F.sum("earned").cast("decimal(28,2)").alias("earnings"))
+    return out.withColumn("earnings_per_listing", F.col("earnings").cast("double") / F.col("n_listings"))
+
+
+def area_monthly_earnings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated earnings of homes per area and month from their booked future nights."""
+    return monthly_earnings(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)

@@ -62,24 +62,33 @@ def listing_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("latitude").alias("n_latitude"), F.count("longitude").alias("n_longitude"))
 
 
+def _cells(listings: DataFrame, label, name: str, cell: float) -> DataFrame:
+    """Listings with finite coordinates per label and square grid cell."""
+    finite = (F.abs("latitude") < F.lit(float("inf"))) & (F.abs("longitude") < F.lit(float("inf")))
+    return listings.where(finite).groupBy(
+        F.coalesce(label, F.lit("NA")).alias(name),
+        F.floor(F.col("latitude") / F.lit(cell)).cast("long").alias("cell_lat"),
+        F.floor(F.col("longitude") / F.lit(cell)).cast("long").alias("cell_lon"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def listing_density_grid(spark: SparkSession, data_dir: str, cell: float = 0.015625) -> DataFrame:
     """Listings per square grid cell, per host type and for all hosts.
 
     Counts per (host type, cell) come from one aggregate; the 'all' rows re-aggregate that
     small result instead of scanning the listings again.
     """
-    df = _listings(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    host_type = F.coalesce(FT.recode("host_is_superhost", "super host", "normal host"), F.lit("NA"))
-    per_type = df.groupBy(
-        host_type.alias("host_type"),
-        F.floor(F.col("latitude") / F.lit(cell)).cast("long").alias("cell_lat"),
-        F.floor(F.col("longitude") / F.lit(cell)).cast("long").alias("cell_lon"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    per_type = _cells(_listings(spark, data_dir), FT.recode("host_is_superhost", "super host", "normal host"), "host_type", cell)
     all_hosts = per_type.groupBy("cell_lat", "cell_lon").agg(F.sum("n").alias("n")).select(
         F.lit("all").alias("host_type"), "cell_lat", "cell_lon", F.col("n").cast("long").alias("n"))
     return per_type.unionByName(all_hosts)
 
 
+def host_identity_map(spark: SparkSession, data_dir: str, cell: float = 0.015625) -> DataFrame:
+    """Listings per square grid cell of verified, unverified and unknown ('NA') hosts."""
+    return _cells(_listings(spark, data_dir), FT.recode("host_identity_verified", "verified", "unverified"), "host_identity", cell)
+
+
 def host_tenure_histogram(spark: SparkSession, data_dir: str, as_of: str = AS_OF, bins: int = 50) -> DataFrame:
     """50-bin histograms of days on site and days since first and last review."""
     prepared = FT.prepare_listings(_listings(spark, data_dir), as_of)

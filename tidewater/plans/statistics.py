@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import features as FT
 from tidewater.operators import fits as FI
 from tidewater.operators import stats as ST
+from tidewater.operators.histogram import density_histogram
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
@@ -196,6 +197,11 @@ def normality_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, as
 
 # -------------------------------------------------------------------- fits
 
+def feature_density_histogram(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Density histogram of price and every numeric feature, to hold the fitted curves against."""
+    return density_histogram(FT.numeric_features_long(_listings(spark, data_dir), as_of), "feature", "x")
+
+
 def fit_normal(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Maximum-likelihood normal fit per numeric feature."""
     _, mom = _feature_inputs(spark, data_dir, as_of)

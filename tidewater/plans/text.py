@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text as TX
 from tidewater.operators import text as T
+from tidewater.operators import keywords as K
 from tidewater.operators.histogram import histogram
 from tidewater.operators.ranks import global_row_number
+from tidewater.plans.messages import labelled
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
@@ -130,3 +132,32 @@ def listing_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("compound") > 0.05).cast("double")).alias("positive_share"))
     return per.select("listing_id", F.col("n_reviews").cast("long").alias("n_reviews"),
                       "mean_compound", "positive_share")
+
+
+def label_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten words most strongly tied to each label, to see what a classifier can learn."""
+    table, names = labelled(spark, data_dir)
+    rows = table.select("message", F.array(*[F.col(n) == 1 for n in names]).alias("flags"))
+    return K.label_words(T.training_tokens(rows, "message", read_table(spark, data_dir, "wordlists"), "words"), names, k)
+
+
+def area_review_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten words that most set the reviews of each area apart from all other reviews.
+
+    Words are counted per listing before the join, so a listing with many reviews is no hot key.
+    """
+    listings = read_table(spark, data_dir, "listings").select(
+        F.col("id").alias("listing_id"), F.col("neighbourhood_cleansed").alias("neighbourhood"))
+    words = T.review_words(clean_review_text(spark, data_dir), "clean", "listing_id")
+    per_listing = words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_listing.join(listings, "listing_id").groupBy("neighbourhood", "word").agg(F.sum("n").alias("n"))
+    return K.group_words(counts, "neighbourhood", k)
+
+
+def review_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each listing's reviews per language, told by the stop words they use."""
+    wordlists = read_table(spark, data_dir, "wordlists")
+    stops = {name.removeprefix("stop_"): T.word_list(wordlists, [name]) for name in REVIEW_STOP_LISTS}
+    reviews = read_table(spark, data_dir, "reviews").where(F.col("comments").isNotNull()).select("listing_id", "comments")
+    counts = K.language_of(reviews, "comments", stops).groupBy("listing_id", "language").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("listing_id")))
