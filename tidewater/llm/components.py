@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import stored
@@ -17,6 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     their minimum, so no neighbourhood is collected.
     """
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = _mark(edges)
     while True:
         both = edges.select("a", "b").union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
@@ -25,13 +26,13 @@ def components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         after = stored(smaller.filter("a <> b").distinct(), "links")
-        if _same(after, edges):
+        now = _mark(after)
+        if now == before:
             return after.groupBy("a").agg(F.min("b").alias("component")).select(F.col("a").alias("id"), "component").union(
                 after.select("b", "b").distinct())
-        edges = after
+        edges, before = after, now
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two tables of distinct links hold the same ones, by count and a sum of hashes."""
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return mark(a) == mark(b)
+def _mark(links: DataFrame) -> Row:
+    """Count and sum of hashes, by which two tables of distinct links are compared."""
+    return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

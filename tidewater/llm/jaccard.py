@@ -8,7 +8,8 @@ whole sets.
 Where many documents share a rare element, comparing all their pairs would grow with the square
 of the group. There, each is first compared with a few of the group only. Links found that way
 join most of the group, and afterwards just pairs that are not yet in one group are compared, so
-the groups are exact.
+the groups are exact. The suffix filter runs inside the join, so pairs that it drops are never
+written.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from tidewater.llm.words import mix, shingle_sets, text_slices, word_hashes
 
 #: Shingle frequencies are counted in this many counters. The order only has to be the same everywhere.
 COUNTERS = 1 << 18
-#: Classes of the suffix filter: sets that share enough elements also hold similar numbers of each class.
-CLASSES = 8
+#: The suffix filter keeps whether a set holds an odd number of elements of each class, in columns of
+#: 64 bits. Every element that just one of two sets holds changes one bit.
+CLASSES = 256
+PARITIES = [f"parity_{i}" for i in range(CLASSES // 64)]
 #: Classes of the finer profile that candidate pairs are compared by before their sets are read.
 PROFILE = 128
-#: Documents with one rare element in common from which on they are first compared with a few of them.
-CROWD, ROUNDS = 40, 4
+#: With more than CROWD documents to one rare element, each is first compared with PIVOTS of them.
+CROWD, PIVOTS = 40, 4
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,11 +55,11 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(size: int, percent: int, frequencies):
-    """n, a digest of the set, its prefix in rare-first order, and its size by class (a byte each)."""
+    """n, a digest of the set, its prefix in rare-first order, and its parities and sizes by class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequencies.value
-        names, types = ["doc_id", "n", "digest", "classes", "profile", "prefix"], [
-            pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+        names = ["doc_id", "n", "digest", *PARITIES, "profile", "prefix"]
+        types = [pa.int64(), pa.int32(), pa.int64(), *[pa.int64()] * len(PARITIES), pa.binary(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
             for doc_id, elements in _sets(batch, size):
@@ -64,9 +67,10 @@ def _prefixes(size: int, percent: int, frequencies):
                 digest = mix(mix(elements).sum(keepdims=True) + np.uint64(n)).view(np.int64)
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((elements, often[_place(elements)]))
-                classes = np.bincount((elements & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES).astype(np.uint8).view(np.int64)
+                odd = np.bincount((elements & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES) & 1
+                parities = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
                 profile = np.minimum(np.bincount((elements >> np.uint64(8) & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8)
-                rows.append((doc_id, n, digest[0], classes[0], profile.tobytes(), elements[order[:length]].view(np.int64)))
+                rows.append((doc_id, n, digest[0], *parities, profile.tobytes(), elements[order[:length]].view(np.int64)))
                 if len(rows) == 1000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                     rows = []
@@ -86,20 +90,22 @@ def _whole_sets(size: int, wanted):
     return run
 
 
-def _apart(a: Column, b: Column) -> Column:
-    """At least so many elements are in just one of the sets, by their sizes in each class modulo 256."""
-    def gap(i: int) -> Column:
-        d = F.pmod(F.shiftrightunsigned(a, 8 * i).bitwiseAND(255) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(255), F.lit(256))
-        return F.least(d, 256 - d)
-    return sum((gap(i) for i in range(1, CLASSES)), gap(0))
+def _apart() -> Column:
+    """At least so many elements are in just one of the sets ``x`` and ``y``."""
+    first, *others = [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITIES]
+    return sum(others, first)
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Length, position and suffix filter for entries ``x`` and ``y`` with a common element."""
+    """Length, position and suffix filter for entries ``x`` and ``y`` with a common element.
+
+    A pair may meet at several elements. At the first in order, all common elements are still to
+    come, so it is enough that similar pairs pass the position filter there.
+    """
     n_x, n_y, at_x, at_y = (F.col(c) for c in ("x.n", "y.n", "x.at", "y.at"))
     needed = F.ceil(percent * (n_x + n_y) / (100 + percent))  # common elements that the threshold asks for
-    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (F.least(at_x, at_y) + F.least(n_x - at_x, n_y - at_y) >= needed)
-            & (_apart(F.col("x.classes"), F.col("y.classes")) <= n_x + n_y - 2 * needed))
+    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (F.least(n_x - at_x, n_y - at_y) >= needed)
+            & (_apart() <= n_x + n_y - 2 * needed))
 
 
 def _close(percent: int):
@@ -132,33 +138,28 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, id, component): the smallest doc_id with the same set, and that of its group."""
     texts = docs.filter("doc_id is not null").select("doc_id", F.col("text"))
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, size))
-    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), "doc_id long, n int, digest long, classes long, profile binary, prefix array<long>"), "prefixes")
-    first = stored(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "first")
+    sets = stored(texts.mapInArrow(_prefixes(size, percent, frequencies), f"doc_id long, n int, digest long, {', '.join(f'{c} long' for c in PARITIES)}, profile binary, prefix array<long>"), "prefixes")
+    features = ["n", *PARITIES]
+    first = stored(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in features]), "first")
     # equal sets have equal entries, of which one stays; elements of just one set can't link
-    entries = (sets.select("digest", "n", "classes", F.posexplode("prefix").alias("at", "element")).repartition("element")
+    entries = (sets.select("digest", F.posexplode("prefix").alias("at", "element")).repartition("element")
                .dropDuplicates(["element", "digest"]).withColumn("crowd", F.count("*").over(Window.partitionBy("element"))).filter("crowd > 1"))
     entries = stored(stored(entries, "entries").join(first, "digest").drop("digest"), "entries")
 
-    links, groups = None, None
-    rounds = 0 if entries.filter(F.col("crowd") > CROWD).isEmpty() else ROUNDS
-    x_columns = ["id", "n", "classes", "at", "element"]
-    for turn in range(rounds + 1):
-        known = entries.withColumn("component", F.col("id")) if groups is None else entries.join(groups, "id", "left")
-        held = known.withColumn("component", F.coalesce("component", "id"))
-        x = y = held
-        if turn < rounds:
-            crowded = held.filter(F.col("crowd") > CROWD)
-            chosen = F.min_by(F.struct(*x_columns, "component"), F.xxhash64("id", F.lit(turn)))
-            x, y = crowded.groupBy("element").agg(chosen.alias("x")).select("x.*"), crowded
-        one_order = F.lit(True) if turn < rounds else F.col("x.id") < F.col("y.id")
-        pairs = (x.alias("x").join(y.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
-                                   & one_order & _may_be_similar(percent))
-                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-        found = _verified(pairs, sets, texts, size, percent)
-        links = found if links is None else links.union(found)
-        if turn < rounds and found.isEmpty():
-            continue
-        groups = stored(components(links), "groups")
+    def similar(x: DataFrame, y: DataFrame, also: Column) -> DataFrame:
+        pairs = x.alias("x").join(y.alias("y"), (F.col("x.element") == F.col("y.element")) & also & _may_be_similar(percent))
+        return _verified(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), sets, texts, size, percent)
+
+    crowded = entries.filter(F.col("crowd") > CROWD)
+    links, held, apart = None, entries, F.lit(True)
+    if not crowded.isEmpty():
+        entry = F.struct("id", *features, "at", "element")
+        pivots = crowded.groupBy("element").agg(F.array(*[F.min_by(entry, F.xxhash64("id", F.lit(i))) for i in range(PIVOTS)]).alias("x"))
+        links = similar(pivots.select(F.explode(F.array_distinct("x")).alias("x")).select("x.*"), crowded, F.col("x.id") != F.col("y.id"))
+        held = entries.join(stored(components(links), "groups"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        apart = F.col("x.component") != F.col("y.component")
+    found = similar(held, held, (F.col("x.id") < F.col("y.id")) & apart)
+    groups = stored(components(found if links is None else links.union(found)), "groups")
     return (sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("digest")).alias("digest"))
             .join(first, "digest", "left").withColumn("id", F.coalesce("id", "doc_id")).drop("digest").join(groups, "id", "left"))
 
