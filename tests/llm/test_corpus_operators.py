@@ -102,6 +102,15 @@ def test_repeated_sentences_keep_the_first(spark):
     assert (rows[1].removed[0].start, rows[1].removed[0].end) == (0, len(shared) + 1)
 
 
+def test_repeated_short_units_go_with_their_copy(spark):
+    long = "This made up sentence stands in more than one text."
+    other = "Here is another made up sentence for all of the copies."
+    first = f"Hello there.\n\n{long} Yes. {other}\nThe end."
+    texts = [first, first, f"{long} Quite new. {other}", "A first new line\nYes.\nA last new line", "Hello there.\nNothing else is old"]
+    rows = {r.doc_id: r.text for r in dedup_units(docs_of(spark, texts)).collect()}
+    assert rows == {0: first, 1: "", 2: "Quite new. ", 3: texts[3], 4: "Nothing else is old"}
+
+
 def test_benchmark_questions_with_other_numbers_are_found(spark):
     item = "A train leaves the old station at 30 km per hour and another one at 45 km per hour so when do they meet"
     other = item.replace("30", "70").replace("45", "95")

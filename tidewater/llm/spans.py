@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the spans in the third and fourth column (starts, ends) out of the text beside them."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed", "kept"]
     runs_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), runs_type, pa.binary()]
@@ -54,4 +55,4 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id", "left")
-    return rows.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(_cut, CUT_SCHEMA)
+    return rows.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(cut_batches, CUT_SCHEMA)
