@@ -165,6 +165,19 @@ def test_article_text_without_page_parts(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_text(pages).collect()} == {1: (text, 25), 2: (text, 25), 3: ("", 0), 4: ("", 0)}
 
 
+def test_whole_articles_in_unusual_containers(spark):
+    body = "Made up words of an article. " * 20
+    plain = f'<body><div class="post"><h1>Title</h1><p>The lead.</p><div class="body"><p>{body}</p></div></div></body>'
+    wrapped = f'<body><form><nav>Menu</nav><div class="content no-sidebar"><h1>Title</h1><p>{body}</p><div class="ad">Buy</div></div></form></body>'
+    odd = f'<body><div class="post"><p>A short note.</p></div><div class="story"><h1>Title</h1><p>{body}</p></div></body>'
+    talk = f'<body><div class="post"><h1>Title</h1><p>A short text.</p></div><div id="comments"><p>{body}</p></div></body>'
+    pages = spark.createDataFrame([(1, "http://a.b/1", plain), (2, "http://a.b/2", plain), (3, "http://a.b/3", odd), (4, "http://c.d/", wrapped), (5, "http://a.b/5", talk)],
+                                  "page_id long, url string, html string")
+    body = body.strip()
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        1: f"Title The lead. {body}", 2: f"Title The lead. {body}", 3: f"A short note. Title {body}", 4: f"Title {body}", 5: "Title A short text."}
+
+
 def test_quality_measures_and_rules(spark):
     good = made_up(5, 300)
     texts = [*good, " ".join(w + "$$$" for w in good[0].split()), "a b c " * 40, "short", None]

@@ -2,8 +2,8 @@
 
 Pages of one host mostly share a template. Each page proposes the container that holds its
 text; the proposals are counted for each host by the container's generalised path; and every
-page is then read again at the winning path, so that an odd page doesn't lose its text and a
-long comment list doesn't win.
+page is then read again at the winning path. A page of which that path misses a part is read at
+its own one.
 """
 
 from __future__ import annotations
@@ -37,41 +37,80 @@ ASIDE_WORDS = set((
     "contentinfo cookie cookies consent disclaimer discussion disqus footer legal login masthead menu modal nav navbar navigation newsletter "
     "notice notices notification pagination pager popup promo promoted promotion recommended related replies reply respond share sharing "
     "sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget widgets").split())
+#: Those of them that can name a long text which is still no article.
+REMARK_WORDS = set("comment comments commentlist contentinfo consent cookie cookies disclaimer discussion disqus footer legal replies reply respond".split())
 WORD = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Node:
-    """An open element: its tag, whether its text is left out, and the container it is or lies in."""
+    """An open element: its tag, whether its text is left out, the container and the aside that it is or lies in, and whether it is in a link."""
 
     tag: str
     hidden: bool
     path: str
     index: int
+    aside: int = 0
+    link: bool = False
+
+
+@dataclass
+class Aside:
+    """An element taken for no part of the article: the aside around it, its place in the page, and what it holds."""
+
+    parent: int
+    place: int
+    may_wrap: bool
+    remarks: bool
+    plain: int = 0
+    headed: bool = False
 
 
 @dataclass
 class Page:
-    """Text pieces as (container index, text, starts a block), and the containers as (path, parent)."""
+    """Text pieces as (container index, text, starts a block, in a link), the containers as (path, parent), and the containers of main headings."""
 
-    pieces: list[tuple[int, str, bool]] = field(default_factory=list)
+    pieces: list[tuple[int, str, bool, bool]] = field(default_factory=list)
     containers: list[tuple[str, int]] = field(default_factory=lambda: [("", -1)])
+    headings: list[int] = field(default_factory=list)
+
+
+def _mark_words(attributes: str) -> list[str]:
+    return WORD.findall(" ".join(filter(None, (part for found in MARKS.findall(attributes) for part in found))).lower())
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+def _is_aside(tag: str, words: list[str], inside_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not inside_article:
         return True
-    marks = " ".join(filter(None, (part for found in MARKS.findall(attributes) for part in found))).lower()
-    return bool(marks) and tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(WORD.findall(marks))
+    return bool(words) and tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words)
+
+
+def _wrappers(asides: list[Aside]) -> frozenset[int]:
+    """Places of the asides that hold most of the page's text outside links, and so the article.
+
+    Long reader comments and legal texts do so too; they count only with a main heading in them.
+    """
+    for aside in reversed(asides[1:]):  # inner ones come after their parents
+        asides[aside.parent].plain += aside.plain
+        asides[aside.parent].headed |= aside.headed
+    return frozenset(a.place for a in asides[1:] if a.may_wrap and 2 * a.plain > asides[0].plain and (a.headed or not a.remarks))
+
 
+def read_page(html: str, wrappers: frozenset[int] | None = None) -> Page:
+    """Split a page into text pieces and containers; menus, adverts and the like are left out.
 
-def read_page(html: str) -> Page:
-    """Split a page into text pieces and containers; menus, adverts and the like are left out."""
+    Elements that start at one of the places ``wrappers`` stay; by default they are looked for.
+    """
     page, stack, at, broken = Page(), [Node("", False, "", 0)], 0, True
+    asides = [Aside(-1, -1, False, False)]
     for token in TOKEN.finditer(html):
-        if not stack[-1].hidden and token.start() > at:
-            page.pieces.append((stack[-1].index, html[at:token.start()], broken))
-            broken = False
+        if token.start() > at:
+            top = stack[-1]
+            if not top.link:
+                asides[top.aside].plain += len(html[at:token.start()].strip())
+            if not top.hidden:
+                page.pieces.append((top.index, html[at:token.start()], broken, top.link))
+                broken = False
         at = token.end()
         closing, tag, attributes = token.group(2), (token.group(3) or "").lower(), token.group(4) or ""
         if not tag:
@@ -95,39 +134,82 @@ def read_page(html: str) -> Page:
                 if stack[depth].tag not in INLINE:
                     break
         top = stack[-1]
-        hidden = top.hidden or _is_aside(tag, attributes, any(n.tag in ("article", "main") for n in stack))
-        path, index = top.path, top.index
+        words = _mark_words(attributes)
+        is_aside = token.start() not in (wrappers or ()) and _is_aside(tag, words, any(n.tag in ("article", "main") for n in stack))
+        hidden, path, index, aside = top.hidden or is_aside, top.path, top.index, top.aside
+        if is_aside:
+            aside = len(asides)
+            asides.append(Aside(top.aside, token.start(), tag == "form" or tag not in ASIDE and tag != "header", not REMARK_WORDS.isdisjoint(words)))
+        if tag in ("h1", "main") or tag == "article" and REMARK_WORDS.isdisjoint(words):
+            asides[aside].headed = True
+        if tag == "h1" and not hidden:
+            page.headings.append(index)
         if tag in CONTAINERS and not hidden:
             names = " ".join(filter(None, CLASS.findall(attributes)[0])) if "class" in attributes.lower() and CLASS.search(attributes) else ""
             kinds = sorted({re.sub(r"\d+", "#", name) for name in names.lower().split()})
             path = f"{path}>{'.'.join([tag, *kinds])}"
             index = len(page.containers)
             page.containers.append((path, top.index))
-        stack.append(Node(tag, hidden, path, index))
-    if not stack[-1].hidden and at < len(html):
-        page.pieces.append((stack[-1].index, html[at:], broken))
-    return page
+        stack.append(Node(tag, hidden, path, index, aside, top.link or tag == "a"))
+    if at < len(html):
+        asides[stack[-1].aside].plain += len(html[at:].strip())
+        if not stack[-1].hidden:
+            page.pieces.append((stack[-1].index, html[at:], broken, stack[-1].link))
+    found = _wrappers(asides) if wrappers is None else None
+    return read_page(html, found) if found else page
 
 
 def best_path(page: Page) -> str:
-    """Generalised path of the innermost container that holds four fifths of the page's text."""
-    held = [0] * len(page.containers)
-    for index, text, _ in page.pieces:
+    """Generalised path of the container that holds the whole article.
+
+    From the innermost container with four fifths of the page's text, the search goes outwards
+    until nothing but links is left outside, or to the nearest <main>, or without one to the
+    nearest <article> with all main headings.
+    """
+    held, plain, headings = ([0] * len(page.containers) for _ in range(3))
+    for index, text, _, link in page.pieces:
         held[index] += len(text.strip())
+        plain[index] += 0 if link else len(text.strip())
+    for index in page.headings:
+        headings[index] += 1
     for index in range(len(held) - 1, 0, -1):  # children come after their parents
-        held[page.containers[index][1]] += held[index]
-    return next((page.containers[i][0] for i in range(len(held) - 1, 0, -1) if held[i] and 5 * held[i] >= 4 * held[0]), "")
+        for sums in (held, plain, headings):
+            sums[page.containers[index][1]] += sums[index]
+    at = next((i for i in range(len(held) - 1, 0, -1) if held[i] and 5 * held[i] >= 4 * held[0]), 0)
+    outwards = [at]
+    while outwards[-1]:
+        outwards.append(page.containers[outwards[-1]][1])
+    tags = {i: re.split(r"[>.]", page.containers[i][0].rpartition(">")[2])[0] for i in outwards}
+    whole = next(i for i in outwards if plain[i] == plain[0])
+    article = next((i for i in outwards if tags[i] == "article" and headings[i] and headings[i] == headings[0]), 0)
+    return page.containers[max(whole, next((i for i in outwards if tags[i] == "main"), article))][0]
+
+
+def _inside(page: Page, path: str) -> list[bool]:
+    """Whether each container has that path or lies in one that has."""
+    inside = [False] * len(page.containers)
+    for index, (own, parent) in enumerate(page.containers):
+        inside[index] = own == path or parent >= 0 and inside[parent]
+    return inside
 
 
 def text_at(page: Page, path: str) -> str:
     """Text of all containers with that path, blocks in page order and joined by one space."""
-    inside = [False] * len(page.containers)
-    for index, (own, parent) in enumerate(page.containers):
-        inside[index] = own == path or parent >= 0 and inside[parent]
-    out = "".join((" " if broken else "") + text for index, text, broken in page.pieces if inside[index])
+    inside = _inside(page, path)
+    out = "".join((" " if broken else "") + text for index, text, broken, _ in page.pieces if inside[index])
     return " ".join(unescape(out).split())
 
 
+def article_text(page: Page, host_path: str | None) -> str:
+    """Text at the host's path, or at the page's own one if that holds a tenth more or a main heading more."""
+    own_path = best_path(page)
+    own = text_at(page, own_path)
+    if not host_path or host_path == own_path:
+        return own
+    text, at_host, at_own = text_at(page, host_path), _inside(page, host_path), _inside(page, own_path)
+    return own if 10 * len(own) >= 11 * len(text) or any(at_own[i] and not at_host[i] for i in page.headings) else text
+
+
 def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = [best_path(read_page(html.as_py())) for html in batch.column(1)]
@@ -140,8 +222,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 200)
             texts = []
             for html, path in zip(part.column(2), part.column(3)):
-                page = read_page(html.as_py() or "")
-                texts.append(text_at(page, path.as_py() or "") or text_at(page, best_path(page)))
+                texts.append(article_text(read_page(html.as_py() or ""), path.as_py()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -158,8 +239,9 @@ def extract_text(pages: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataF
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out; character references are decoded; white space inside a block becomes
-    one space. A page without the winning container of its host is read at its own best one, so
-    pages with a NULL or unusual URL have a text too. NULL or empty html gives an empty text;
+    one space. An element that holds most of a page's text is no such part, whatever its name. A page
+    whose own best container holds clearly more than the winning one of its host is read at its
+    own, so pages with a NULL or unusual URL have a text too. NULL or empty html gives an empty text;
     repeated rows give equal rows; other columns are ignored. The winning paths are
     broadcast if there are at most ``max_broadcast_rows`` hosts.
     """
