@@ -121,6 +121,14 @@ def test_benchmark_questions_with_other_numbers_are_found(spark):
     assert found == {(0, 5): 0, (1, 5): 2}
 
 
+def test_short_questions_and_those_full_of_numbers_are_found(spark):
+    items = ["What is the capital of Australia?", "What is 15 percent of 240 plus 30 percent of 80?", "What is 2 plus 3?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"Some made up words. {item} More of them." for item in items] + ["What is 4 plus 9?", "The capital is old."]
+    found = {(r.doc_id, r.item_id): r.share for r in find_contamination(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0}
+
+
 @pytest.mark.parametrize("limit", [64 << 20, 0])
 def test_longest_url_rule_wins(spark, limit):
     rng = random.Random(9)

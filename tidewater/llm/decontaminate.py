@@ -2,100 +2,162 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.columns import bound
 
-#: Marks in front of a number, a name and a unit.
-NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+#: Marks in front of a number, a name, a unit and a capitalised word that starts a sentence.
+NUMBER, NAME, UNIT, START = "\x01", "\x02", "\x03", "\x04"
+#: Whether sentence starts count as names: texts are compared in each of these readings.
+READINGS = (False,)
 #: Units that are recognised after a number.
 UNITS = ("km cm mm m miles mile feet ft inches kg g mg tonnes tons lb pounds litres liters l ml hours hour h minutes minute min "
          "seconds s days day weeks months years percent dollars dollar euros euro cents usd eur mph kmh kw mb gb").split()
-#: Words in a window: a power of two, so that three rounds of pairing hash it.
+#: Words in a window. Shorter items are one window of their whole length.
 WINDOW = 8
-#: Words other than slots that a window must hold to be looked up.
+#: Words of the shortest items that are looked for.
+SHORTEST = 3
+#: Words other than slots that a window must hold to be looked up, if its item has such a window.
 LEAST_WORDS = 4
 
 
 def marked_words(text: Column) -> Column:
-    """Lower-case words of a text, with a mark in front of each number, name and unit.
+    """Lower-case words of a text, with a mark in front of each number, name, unit and sentence start.
 
     Names are capitalised words inside a sentence. Punctuation is ignored.
     """
-    t = F.lower(F.regexp_replace(text, r"(?<=[\p{Ll}\d,;:] )(?=\p{Lu})", NAME))
+    names = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;:] )(?=\p{Lu})", NAME)
+    t = F.lower(F.regexp_replace(names, r"(?<![\p{L}\d_\x02])(?=\p{Lu})", START))
     joined = F.regexp_replace(t, r"(?<=\d)[.,:/](?=\d)", "_")
     numbers = F.regexp_replace(joined, r"(?<![\p{L}\d_\x02])(?=\d)", NUMBER)
     units = F.regexp_replace(numbers, rf"(\x01[\d_]+)[ -]?(?=(?:{'|'.join(UNITS)})\b)", f"$1 {UNIT}")
-    return F.array_remove(F.split(F.when(t.rlike(r"\d"), units).otherwise(t), r"[^\p{L}\d_\x01-\x03]+"), "")
-
+    return F.array_remove(F.split(F.when(t.rlike(r"\d"), units).otherwise(t), r"[^\p{L}\d_\x01-\x04]+"), "")
 
-def _is_slot(word: Column) -> Column:
-    return F.ascii(word) < 4
 
+def _read(word: Column, starts: bool) -> Column:
+    """The word as a name or as a plain word, if it starts a sentence."""
+    bare = F.substring(word, 2, 1 << 30)
+    return F.when(F.ascii(word) == ord(START), F.concat(F.lit(NAME), bare) if starts else bare).otherwise(word)
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window): a hash of each window's template, in which slots keep their type only."""
-    def joined(step: int):  # hashes of twice as many words, from pairs that lie `step` words apart
-        return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b))
-
-    def hashes(template: Column) -> Column:
-        return F.when(F.size(template) >= WINDOW, bound(bound(bound(template, joined(1)), joined(2)), joined(4)))
 
-    template = F.transform(marked_words(F.col("text")), lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
-    return texts.select(key, F.posexplode(bound(template, hashes)).alias("at", "window"))
+def _is_slot(word: Column, starts: bool = False) -> Column:
+    return F.ascii(word) < ord(START) + starts
 
 
-def _telling(items: DataFrame) -> DataFrame:
-    """(item_id, item_at) of the windows with at least ``LEAST_WORDS`` words that are no slots."""
-    def starts(words: Column) -> Column:
-        plain = lambda i: F.size(F.filter(F.slice(words, i + 1, WINDOW), lambda w: ~_is_slot(w)))
-        every = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
-        return F.filter(every, lambda i: plain(i) >= LEAST_WORDS)
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """``texts`` (with words) for each window: at, reading and window, a hash of its template, in which slots keep their type only."""
+    def joined(step: int):  # hashes of more words, from pairs that lie `step` words apart
+        return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b))
 
-    return items.select("item_id", F.explode(bound(marked_words(F.col("text")), starts)).alias("item_at"))
+    def hashes(template: Column) -> Column:
+        span = 1
+        while span < length:
+            step = min(span, length - span)
+            template, span = bound(template, joined(step)), span + step
+        return template
+
+    def template(starts: bool) -> Column:
+        kind = lambda w: F.when(F.ascii(w) == ord(START), F.lit(NAME) if starts else F.substring(w, 2, 1 << 30))
+        return F.transform("words", lambda w: F.xxhash64(F.when(F.ascii(w) < ord(START), F.substring(w, 1, 1)).otherwise(F.coalesce(kind(w), w))))
+
+    n = F.size("words") - length + 1
+    first, *others = [hashes(template(starts)) for starts in READINGS]
+    every = bound(first, lambda f: F.concat(f, *[F.zip_with(f, other, lambda a, b: F.when(a != b, b)) for other in others]))
+    kept = [c for c in texts.columns if c != "text"]
+    return (texts.filter(n > 0).select(*kept, n.alias("n"), F.posexplode(every).alias("pos", "window")).filter("window is not null")
+            .select(*kept, (F.col("pos") % F.col("n")).alias("at"), F.floor(F.col("pos") / F.col("n")).cast("int").alias("reading"), "window"))
+
+
+def _known(items: DataFrame, lengths: list[int]) -> DataFrame:
+    """(item_id, item_at, n_words, window): windows with ``LEAST_WORDS`` words that are no slots, or else an item's best ones."""
+    size = F.size("words")
+    every = reduce(DataFrame.union, [_windows(items.filter(size >= WINDOW if n == WINDOW else size == n), n) for n in lengths])
+    part = F.slice("words", F.col("at") + 1, F.least(size, F.lit(WINDOW)))
+    plain = lambda starts: F.size(F.filter(part, lambda w: ~_is_slot(w, starts)))
+    counts = F.array(*[plain(starts) for starts in READINGS])
+    best = F.max("plain").over(Window.partitionBy("item_id"))
+    return (every.withColumn("plain", F.get(counts, F.col("reading"))).withColumn("best", best)
+            .filter(F.col("plain") >= F.least("best", F.lit(LEAST_WORDS)))
+            .select("item_id", F.col("at").alias("item_at"), size.alias("n_words"), "window"))
+
+
+def _compared(pairs: Column, length: Column, starts: bool) -> Column:
+    """(n_windows, n_changed) of an item's words and those beside them; n_changed is NULL if slots are inconsistent."""
+    def same(p: Column) -> Column:
+        a, b = _read(p.a, starts), _read(p.b, starts)
+        bare = lambda w: F.regexp_replace(w, r"^[\x01-\x04]", "")
+        return F.coalesce((bare(a) == bare(b)) | (_is_slot(a) & (F.ascii(a) == F.ascii(b))), F.lit(False))
+
+    def step(state: Column, p: Column) -> Column:
+        run = F.when(same(p), state.run + 1).otherwise(0)
+        full = run >= length
+        return F.struct((state.at + 1).alias("at"), run.alias("run"), (state.n + full.cast("int")).alias("n"),
+                        F.when(full & (state.n == 0), state.at - length + 1).otherwise(state.begin).alias("begin"),
+                        F.when(full, state.at + 1).otherwise(state.end).alias("end"))
+
+    def changes(s: Column) -> Column:
+        one_to_one = (F.size(s) == F.size(F.array_distinct(F.transform(s, lambda p: p.a)))) & (F.size(s) == F.size(F.array_distinct(F.transform(s, lambda p: p.b))))
+        return F.when(one_to_one, F.size(F.filter(s, lambda p: p.a != p.b)))
+
+    def judged(found: Column) -> Column:
+        read = F.transform(F.slice(pairs, found.begin + 1, found.end - found.begin), lambda p: F.struct(_read(p.a, starts).alias("a"), _read(p.b, starts).alias("b")))
+        slots = F.array_distinct(F.filter(read, lambda p: _is_slot(p.a) & _is_slot(p.b)))
+        return F.struct(found.n.alias("n_windows"), bound(slots, changes).alias("n_changed"))
+
+    start = F.struct(*[F.lit(0).alias(name) for name in ("at", "run", "n", "begin", "end")])
+    return bound(F.aggregate(pairs, start, step), judged)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Pairs of documents and the benchmark items that they hold.
 
-    Windows of eight words are compared as templates, with typed slots for numbers, names and
-    units. Matches that lie at one distance from each other form a passage, which counts if it
-    covers half of the item's windows or 13 words, and if its slots are consistent: equal values
-    in the item stand for equal values in the document and different ones for different ones.
-    So a question whose numbers were replaced is found, and a text that merely shares its form
-    with one is not.
+    Windows of eight words are looked up as templates, with typed slots for numbers, names and
+    units. Where one is found, the whole item is compared with the words at that place. The
+    place counts if half of the item's windows agree or 13 words in a row do, and if the slots
+    are consistent: equal values in the item stand for equal values in the document and
+    different ones for different ones. So a question whose numbers were replaced is found, and a
+    text that merely shares its form with one is not.
+
+    Items of three to seven words are one window. Items with fewer than ``LEAST_WORDS`` words
+    besides slots must agree in every value.
 
     Returns doc_id, item_id, n_windows (matched), share (of the item's windows), n_changed
-    (slots with another value). Texts that are NULL, empty or shorter than a window match
-    nothing; repeated rows give one pair. The item windows are broadcast up to
-    ``max_broadcast_rows`` and joined by a shuffle beyond.
+    (slots with another value). Texts that are NULL, empty or under three words match nothing;
+    repeated rows give one pair. The item windows are broadcast up to ``max_broadcast_rows`` and
+    joined by a shuffle beyond.
     """
+    words = marked_words(F.col("text")).alias("words")
     docs = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
-    known = _windows(items, "item_id").withColumnRenamed("at", "item_at").join(_telling(items), ["item_id", "item_at"])
+    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct().select("item_id", words)
+    short = items.select(F.size("words").alias("n")).filter(F.col("n").between(SHORTEST, WINDOW - 1)).distinct().collect()
+    lengths = [WINDOW, *sorted(row.n for row in short)]
+    known = _known(items, lengths)
     if known.count() <= max_broadcast_rows:
         known = F.broadcast(known)
-    sizes = items.select("item_id", (F.size(marked_words(F.col("text"))) - WINDOW + 1).alias("size"))
-    passages = (_windows(docs, "doc_id").join(known, "window")
-                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.count_distinct("item_at").alias("n_windows"), F.min("item_at").alias("begin"), F.max("item_at").alias("end"))
-                .join(sizes, "item_id")
-                .filter((2 * F.col("n_windows") >= F.col("size")) | (F.col("n_windows") >= 13 - WINDOW + 1)))
-    item_words = items.select("item_id", marked_words(F.col("text")).alias("item_words"))
-    found = passages.join(item_words, "item_id").join(docs, "doc_id").withColumn("words", marked_words(F.col("text")))
-    length = F.col("end") - F.col("begin") + WINDOW
-    pairs = F.zip_with(F.slice("item_words", F.col("begin") + 1, length), F.slice("words", F.col("begin") + F.col("shift") + 1, length),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    slots = F.array_distinct(F.filter(pairs, lambda p: _is_slot(p.a) & _is_slot(p.b)))
-    changed = bound(slots, lambda s: F.when(
-        (F.size(s) == F.size(F.array_distinct(F.transform(s, lambda p: p.a)))) & (F.size(s) == F.size(F.array_distinct(F.transform(s, lambda p: p.b)))),
-        F.size(F.filter(s, lambda p: p.a != p.b))))
-    return (found.select("doc_id", "item_id", "n_windows", "size", changed.cast("long").alias("n_changed"))
+    read = docs.select("doc_id", words)
+    places = reduce(DataFrame.union, [
+        _windows(read, n).join(known.filter(F.col("n_words") >= n if n == WINDOW else F.col("n_words") == n), "window")
+        .select("doc_id", F.struct("item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift")).alias("place")) for n in lengths])
+    by_doc = places.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    skipped = F.greatest(F.lit(0), -F.col("place.shift"))
+    beside = (docs.join(by_doc, "doc_id").select("doc_id", words, "places").select("doc_id", "words", F.explode("places").alias("place"))
+              .select("doc_id", "place.item_id", "place.n_words", skipped.alias("skipped"),
+                      F.slice("words", F.col("place.shift") + skipped + 1, F.col("place.n_words") - skipped).alias("beside")))
+    pairs = F.zip_with(F.slice("words", F.col("skipped") + 1, F.col("n_words")), "beside", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    length = F.least("n_words", F.lit(WINDOW))
+    plain = F.size(F.filter("words", lambda w: ~_is_slot(w)))
+    compared = (beside.join(items.withColumn("n_words", F.size("words")), ["item_id", "n_words"])
+                .select("doc_id", "item_id", (F.col("n_words") - length + 1).alias("size"), (plain < LEAST_WORDS).alias("exact"),
+                        F.explode(bound(pairs, lambda p: F.array(*[_compared(p, length, starts) for starts in READINGS]))).alias("c"))
+                .select("doc_id", "item_id", "size", "exact", "c.*"))
+    return (compared.filter((F.col("n_windows") > 0) & ((2 * F.col("n_windows") >= F.col("size")) | (F.col("n_windows") >= 13 - WINDOW + 1)))
+            .filter(F.col("n_changed").isNotNull() & (~F.col("exact") | (F.col("n_changed") == 0)))
             .groupBy("doc_id", "item_id")
-            .agg(F.max(F.when(F.col("n_changed").isNotNull(), F.col("n_windows"))).alias("n_windows"),
-                 F.max(F.when(F.col("n_changed").isNotNull(), F.col("n_windows") / F.col("size"))).alias("share"), F.min("n_changed").alias("n_changed"))
-            .filter("n_changed is not null"))
+            .agg(F.max(F.col("n_windows").cast("long")).alias("n_windows"), F.max(F.col("n_windows") / F.col("size")).alias("share"),
+                 F.min(F.col("n_changed").cast("long")).alias("n_changed")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
