@@ -129,6 +129,14 @@ def test_short_questions_and_those_full_of_numbers_are_found(spark):
     assert found == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_questions_with_other_names_are_found(spark):
+    item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have now?"
+    texts = [item.replace("Tom", "Anna"), item.replace("Tom", "Anna", 1), f"Question: {item}"]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.share for r in find_contamination(docs_of(spark, texts), benchmark).collect()}
+    assert found[0] == 1.0 and found[2] == 1.0
+
+
 @pytest.mark.parametrize("limit", [64 << 20, 0])
 def test_longest_url_rule_wins(spark, limit):
     rng = random.Random(9)

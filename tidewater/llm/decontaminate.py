@@ -12,7 +12,7 @@ from tidewater.llm.columns import bound
 #: Marks in front of a number, a name, a unit and a capitalised word that starts a sentence.
 NUMBER, NAME, UNIT, START = "\x01", "\x02", "\x03", "\x04"
 #: Whether sentence starts count as names: texts are compared in each of these readings.
-READINGS = (False,)
+READINGS = (False, True)
 #: Units that are recognised after a number.
 UNITS = ("km cm mm m miles mile feet ft inches kg g mg tonnes tons lb pounds litres liters l ml hours hour h minutes minute min "
          "seconds s days day weeks months years percent dollars dollar euros euro cents usd eur mph kmh kw mb gb").split()
@@ -47,8 +47,8 @@ def _is_slot(word: Column, starts: bool = False) -> Column:
     return F.ascii(word) < ord(START) + starts
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """``texts`` (with words) for each window: at, reading and window, a hash of its template, in which slots keep their type only."""
+def _windows(texts: DataFrame, words: Column, length: int) -> DataFrame:
+    """``texts`` for each window of their ``words``: at, reading and window, a hash of its template, in which slots keep their type only."""
     def joined(step: int):  # hashes of more words, from pairs that lie `step` words apart
         return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b))
 
@@ -59,22 +59,25 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
             template, span = bound(template, joined(step)), span + step
         return template
 
-    def template(starts: bool) -> Column:
+    def template(words: Column, starts: bool) -> Column:
         kind = lambda w: F.when(F.ascii(w) == ord(START), F.lit(NAME) if starts else F.substring(w, 2, 1 << 30))
-        return F.transform("words", lambda w: F.xxhash64(F.when(F.ascii(w) < ord(START), F.substring(w, 1, 1)).otherwise(F.coalesce(kind(w), w))))
+        return F.transform(words, lambda w: F.xxhash64(F.when(F.ascii(w) < ord(START), F.substring(w, 1, 1)).otherwise(F.coalesce(kind(w), w))))
+
+    def readings(words: Column) -> Column:  # a window without a sentence start is the same in all of them, and listed once
+        first, *others = [hashes(template(words, starts)) for starts in READINGS]
+        every = bound(first, lambda f: F.array(f, *[F.zip_with(f, other, lambda a, b: F.when(a != b, b)) for other in others]))
+        return F.when(F.size(words) >= length, every)
 
-    n = F.size("words") - length + 1
-    first, *others = [hashes(template(starts)) for starts in READINGS]
-    every = bound(first, lambda f: F.concat(f, *[F.zip_with(f, other, lambda a, b: F.when(a != b, b)) for other in others]))
     kept = [c for c in texts.columns if c != "text"]
-    return (texts.filter(n > 0).select(*kept, n.alias("n"), F.posexplode(every).alias("pos", "window")).filter("window is not null")
-            .select(*kept, (F.col("pos") % F.col("n")).alias("at"), F.floor(F.col("pos") / F.col("n")).cast("int").alias("reading"), "window"))
+    return (texts.select(*kept, F.posexplode(bound(words, readings)).alias("reading", "hashes"))
+            .select(*kept, "reading", F.posexplode("hashes").alias("at", "window")).filter("window is not null")
+            .select(*kept, "at", "reading", "window"))
 
 
 def _known(items: DataFrame, lengths: list[int]) -> DataFrame:
     """(item_id, item_at, n_words, window): windows with ``LEAST_WORDS`` words that are no slots, or else an item's best ones."""
     size = F.size("words")
-    every = reduce(DataFrame.union, [_windows(items.filter(size >= WINDOW if n == WINDOW else size == n), n) for n in lengths])
+    every = reduce(DataFrame.union, [_windows(items.filter(size >= WINDOW if n == WINDOW else size == n), F.col("words"), n) for n in lengths])
     part = F.slice("words", F.col("at") + 1, F.least(size, F.lit(WINDOW)))
     plain = lambda starts: F.size(F.filter(part, lambda w: ~_is_slot(w, starts)))
     counts = F.array(*[plain(starts) for starts in READINGS])
@@ -119,7 +122,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_broadcast_rows
     place counts if half of the item's windows agree or 13 words in a row do, and if the slots
     are consistent: equal values in the item stand for equal values in the document and
     different ones for different ones. So a question whose numbers were replaced is found, and a
-    text that merely shares its form with one is not.
+    text that merely shares its form with one is not. A capitalised word at the start of a
+    sentence is read both as a name and as a plain word.
 
     Items of three to seven words are one window. Items with fewer than ``LEAST_WORDS`` words
     besides slots must agree in every value.
@@ -129,21 +133,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_broadcast_rows
     repeated rows give one pair. The item windows are broadcast up to ``max_broadcast_rows`` and
     joined by a shuffle beyond.
     """
-    words = marked_words(F.col("text")).alias("words")
+    words = marked_words(F.col("text"))
     docs = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct().select("item_id", words)
+    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct().select("item_id", words.alias("words"))
     short = items.select(F.size("words").alias("n")).filter(F.col("n").between(SHORTEST, WINDOW - 1)).distinct().collect()
     lengths = [WINDOW, *sorted(row.n for row in short)]
     known = _known(items, lengths)
     if known.count() <= max_broadcast_rows:
         known = F.broadcast(known)
-    read = docs.select("doc_id", words)
     places = reduce(DataFrame.union, [
-        _windows(read, n).join(known.filter(F.col("n_words") >= n if n == WINDOW else F.col("n_words") == n), "window")
+        _windows(docs, words, n).join(known.filter(F.col("n_words") >= n if n == WINDOW else F.col("n_words") == n), "window")
         .select("doc_id", F.struct("item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift")).alias("place")) for n in lengths])
     by_doc = places.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     skipped = F.greatest(F.lit(0), -F.col("place.shift"))
-    beside = (docs.join(by_doc, "doc_id").select("doc_id", words, "places").select("doc_id", "words", F.explode("places").alias("place"))
+    beside = (docs.join(by_doc, "doc_id").select("doc_id", words.alias("words"), "places").select("doc_id", "words", F.explode("places").alias("place"))
               .select("doc_id", "place.item_id", "place.n_words", skipped.alias("skipped"),
                       F.slice("words", F.col("place.shift") + skipped + 1, F.col("place.n_words") - skipped).alias("beside")))
     pairs = F.zip_with(F.slice("words", F.col("skipped") + 1, F.col("n_words")), "beside", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
