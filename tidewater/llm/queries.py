@@ -6,6 +6,8 @@ row for each document, page or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from tidewater.llm.line_windows import dedup_lines
 from tidewater.llm.mixture import mix_sources
 from tidewater.llm.quality_rules import judge_quality
 from tidewater.llm.repeats import dedup_strings
+from tidewater.llm.simhash import simhash_groups
 from tidewater.llm.store import table
+from tidewater.llm.token_alignment import align_tokenizers
 from tidewater.llm.unit_dedup import dedup_units
 from tidewater.llm.url_filter import filter_urls, suspicious_hosts
 from tidewater.llm.weak_labels import score_quality, train_quality_model
@@ -79,3 +83,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Badness of each document by a model trained on the votes of heuristic labellers."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return score_quality(docs, train_quality_model(docs, table(spark, data_dir, "labels"))).drop("text")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over three-word shingles differ in two bits or fewer."""
+    return simhash_groups(table(spark, data_dir, "documents"), size=3, radius=2)
+
+
+def tokenizer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens match between a byte-level and a SentencePiece tokenizer.
+
+    Both files lie in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
