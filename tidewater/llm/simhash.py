@@ -1,7 +1,7 @@
 """Near duplicates by SimHash: documents whose 64-bit fingerprints differ in a few bits.
 
 Fingerprints of similar texts are close, so groups come from comparing fingerprints, not texts.
-Distinct fingerprints are laid out in tiles by the population counts of their four 16-bit parts.
+Distinct fingerprints are laid out in tiles by the population counts of their two halves.
 Changing one bit changes one of these counts by one, so two tiles whose counts differ by more than
 the radius in total hold no links and are skipped. All other tile pairs are compared in full with
 exclusive-or and bit counts, which makes the links exact. From each tile pair only enough links
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import components
 from tidewater.llm.store import stored
 
-#: Fingerprints in one tile at most, and rows of a tile compared with another tile at once.
-TILE, STRIP = 4096, 256
+#: Fingerprints in one tile at most, and pairs of them compared at once.
+TILE, COMPARED = 16384, 1 << 18
 #: Shingles hashed before their bits are added up.
 HASHED = 1 << 16
 _SPACE = bytes([9, 10, 11, 12, 13])
@@ -78,8 +78,9 @@ def tile_links(x: np.ndarray, y: np.ndarray, radius: int) -> np.ndarray:
     """Pairs of fingerprints that connect whatever is linked between two tiles."""
     both = np.concatenate([x, y])
     parent = np.arange(len(both))
-    for at in range(0, len(x), STRIP):
-        a, b = np.nonzero(np.bitwise_count(x[at:at + STRIP, None] ^ y) <= radius)
+    strip = max(COMPARED // max(len(y), 1), 1)
+    for at in range(0, len(x), strip):
+        a, b = np.nonzero(np.bitwise_count(x[at:at + strip, None] ^ y) <= radius)
         parent = _united(parent, a + at, b + len(x))
     linked = np.flatnonzero((parent != np.arange(len(both))) & (both != both[parent]))
     return np.stack([both[linked], both[parent[linked]]])
@@ -119,19 +120,16 @@ def close_fingerprints(bits: DataFrame, radius: int = 2) -> DataFrame:
 
     Two linked values may be connected by way of others only.
     """
-    # population counts of the four parts, five bits each
-    parts = [F.bit_count(F.shiftright("bits", 16 * i).bitwiseAND(0xFFFF)) for i in range(4)]
-    counts = sum((c * 32**i for i, c in enumerate(parts)), F.lit(0)).cast("int")
-    tiles = stored(bits.select(counts.alias("counts"), "bits").repartition("counts", F.pmod(F.xxhash64("bits"), F.lit(4)))
+    # population counts of both halves, 0 to 32, side by side
+    halves = [F.bit_count("bits") - F.bit_count(F.col("bits").bitwiseAND(2**32 - 1)), F.bit_count(F.col("bits").bitwiseAND(2**32 - 1))]
+    tiles = stored(bits.select((64 * halves[0] + halves[1]).cast("int").alias("counts"), "bits").repartition("counts")
                    .sortWithinPartitions("counts").mapInArrow(_tiled, "counts int, bits binary"), "tiles")
-    near = [step for step in product(range(-radius, radius + 1), repeat=4) if sum(map(abs, step)) <= radius]
-    # one of two opposite steps is enough; each tile also meets those of its own counts, itself included
-    steps = [s for s in near if s >= (0, 0, 0, 0)]
-    digits = [F.shiftright("counts", 5 * i).bitwiseAND(31) for i in range(4)]
-    reached = F.filter(F.array(*[F.when(F.greatest(*[F.abs(d + k - 8) for d, k in zip(digits, s)]) <= 8, F.col("counts") + sum(k * 32**i for i, k in enumerate(s))) for s in steps]), F.isnotnull)
-    x = tiles.select(F.explode(reached).alias("counts"), F.col("bits").alias("x"))
+    # of two opposite steps one is enough; a tile also meets those of its own counts, itself included
+    steps = [64 * a + b for a, b in product(range(radius + 1), range(-radius, radius + 1)) if a + abs(b) <= radius and (a, b) >= (0, 0)]
+    x = tiles.select(F.explode(F.array([F.col("counts") + step for step in steps])).alias("counts"), F.col("bits").alias("x"))
     pairs = x.join(tiles.withColumnRenamed("bits", "y"), "counts").select("x", "y")
-    return pairs.mapInArrow(_compared(radius), "a long, b long")
+    # tiles in the middle meet most others, so their pairs are dealt out anew
+    return pairs.repartition(F.xxhash64("x", "y")).mapInArrow(_compared(radius), "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, size: int = 5, radius: int = 3) -> DataFrame:
