@@ -73,3 +73,20 @@ def test_word_counts_unicode(spark):
     df = spark.createDataFrame([("città a bb città",)], "clean string")
     got = {r["word"]: r["n"] for r in T.word_counts(df).collect()}
     assert got == {"città": 2, "bb": 1}
+
+
+def test_lemmas_from_the_dictionary_equal_those_of_each_word(spark):
+    # a made-up dictionary in which forms clash: "buses" and "buse", "men" and "man", an exception that is also a noun
+    nouns = ["bus", "buse", "man", "fly", "box", "a", "as", "church", "ox", "axe", "axis", "ches", "leaf", "s"]
+    lists = [("noun", n, None) for n in nouns] + [("noun_exception", "oxen", "ox"), ("noun_exception", "axes", "axis"), ("noun_exception", "leaves", "leaf"), ("noun_exception", "men", "mannequin")]
+    wordlists = spark.createDataFrame(lists, "list_name string, word string, base string")
+    endings = ["", "s", "es", "ses", "xes", "ches", "en", "ies", "men"]
+    words = sorted({n[:cut] + e for n in nouns + ["oxen", "axes", "leaves", "x"] for cut in (len(n), -1, -2) for e in endings} - {""})
+    table = T.lemma_table(spark.createDataFrame([(w,) for w in words], "word string"), wordlists)
+    expected = {r.word: r.lemma for r in table.collect()}
+    docs = spark.createDataFrame([(1, words), (2, []), (3, None), (4, words[:3] * 2)], "id int, t array<string>")
+    for limit in (1000, 3):
+        found = {r.id: r.out for r in T.lemmatise(docs, "t", wordlists, "out", limit=limit).collect()}
+        assert found[1] == [expected[w] for w in words] and found[4] == [expected[w] for w in words[:3]] * 2
+        assert found[2] == [] and not found[3]
+    assert sum(w != lemma for w, lemma in expected.items()) > 20

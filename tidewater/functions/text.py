@@ -41,3 +41,12 @@ def suffix_candidates(word: Column) -> Column:
         stem = F.substring(word, F.lit(1), F.length(word) - F.lit(len(ending)))
         forms.append(F.when(word.endswith(ending), F.concat(stem, F.lit(repl))))
     return F.array(*forms)
+
+
+def inflected_forms(noun: Column) -> Column:
+    """Array of the words that the noun suffix rules turn into ``noun``: :func:`suffix_candidates` backwards."""
+    forms = []
+    for ending, repl in NOUN_SUFFIX_RULES:
+        stem = F.substring(noun, F.lit(1), F.length(noun) - F.lit(len(repl)))
+        forms.append(F.when(noun.endswith(repl), F.concat(stem, F.lit(ending))))
+    return F.array(*forms)

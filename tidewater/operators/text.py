@@ -3,12 +3,17 @@ cleaning, word frequencies and lexicon sentiment.
 
 Word lists, the noun dictionary and the sentiment lexicon are input tables. Stop-word lists
 are small, size-checked and applied with MLlib's ``StopWordsRemover`` (a JVM hash-set filter
-that keeps order and repeats). The lemma dictionary and the lexicon are joined as tables:
-tokens are exploded with their positions, joined, and regrouped by document.
+that keeps order and repeats). Lemmas are looked up in a broadcast table of all words that the
+dictionary changes. The lexicon is joined as a table: tokens are exploded with their positions,
+joined, and regrouped by document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +70,44 @@ def lemma_table(words: DataFrame, wordlists: DataFrame, word: str = "word") -> D
         "word", F.coalesce(F.col("__best.cand"), F.col("word")).alias("lemma"))
 
 
+def lemma_changes(wordlists: DataFrame) -> DataFrame:
+    """(word, lemma) for every word that :func:`lemma_table` would change, from the dictionary alone.
+
+    Each noun is turned into all words that lead back to it, so the table's size follows the
+    dictionary, not the texts.
+    """
+    exceptions = wordlists.where((F.col("list_name") == "noun_exception") & F.col("base").isNotNull()).select("word", F.col("base").alias("cand"))
+    nouns = wordlists.where(F.col("list_name") == "noun").select(F.col("word").alias("cand")).union(exceptions.select("cand")).distinct()
+    own = nouns.select(F.explode(F.array_compact(F.array_append(TX.inflected_forms(F.col("cand")), F.col("cand")))).alias("word"), "cand")
+    best = own.union(exceptions).groupBy("word").agg(F.min(F.struct(F.length("cand"), "cand")).alias("best"))
+    return best.select("word", F.col("best.cand").alias("lemma")).where("word <> lemma")
+
+
+def lemmatise(df: DataFrame, tokens: str, wordlists: DataFrame, out: str, post: Callable[[Column], Column] | None = None,
+              limit: int = MAX_LIST_WORDS) -> DataFrame:
+    """``df`` with ``out`` in place of the array column ``tokens``: each token's noun lemma, after which ``post`` applies.
+
+    Up to ``limit`` changing words are broadcast and looked up where the tokens are, without a
+    shuffle. With a larger dictionary, tokens are joined to it.
+    """
+    changes = lemma_changes(wordlists)
+    found = changes.limit(limit + 1).toArrow()
+    if len(found) > limit:
+        return map_tokens(df, tokens, changes, out, post)
+    table = df.sparkSession.sparkContext.broadcast((found.column("word").combine_chunks(), found.column("lemma").combine_chunks()))
+
+    @F.arrow_udf("array<string>")
+    def looked_up(lists: pa.Array) -> pa.Array:
+        words, lemmas = table.value
+        flat = lists.flatten()
+        changed = pc.coalesce(pc.take(lemmas, pc.index_in(flat, value_set=words)), flat)
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
+        return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends]), changed)
+
+    lemmas = looked_up(tokens)
+    return df.withColumn(out, lemmas if post is None else F.transform(lemmas, post)).drop(*{tokens} - {out})
+
+
 def map_tokens(df: DataFrame, tokens: str, mapping: DataFrame, out: str,
                post: callable = None) -> DataFrame:
     """Replace each token of the array column ``tokens`` through ``mapping`` (token -> value,
@@ -210,10 +253,7 @@ TOKENIZER_LISTS = ["stop_en", "noun", "noun_exception"]
 
 def training_tokens(df: DataFrame, text: str, wordlists: DataFrame, out: str = "tokens") -> DataFrame:
     """``df`` with ``out`` in place of ``text``: lower-cased ASCII words of ``text`` (NULL read
-    as ''), English stop words dropped, then noun-lemmatised; order and repeats kept. The raw
-    text is dropped once tokenized, so it does not travel through the regrouping shuffle."""
-    from tidewater.functions import text as TX
+    as ''), English stop words dropped, then noun-lemmatised; order and repeats kept."""
     words = df.withColumn("__w", TX.ascii_words(F.col(text))).drop(text)
     words = remove_stop_words(words, "__w", "__words", word_list(wordlists, ["stop_en"])).drop("__w")
-    vocab = words.select(F.explode("__words").alias("word")).distinct()
-    return map_tokens(words, "__words", lemma_table(vocab, wordlists), out)
+    return lemmatise(words, "__words", wordlists, out)

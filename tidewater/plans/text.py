@@ -12,7 +12,6 @@ from tidewater.operators import keywords as K
 from tidewater.operators.histogram import histogram
 from tidewater.operators.ranks import global_row_number
 from tidewater.plans.messages import labelled
-from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 REVIEW_STOP_LISTS = ["stop_en", "stop_it", "stop_fr"]
@@ -33,16 +32,8 @@ def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_messages(messages: DataFrame, wordlists: DataFrame) -> DataFrame:
-    """Training tokens per message row: (id, tokens), stop words dropped, then lemmatised.
-
-    The tokenized words feed both the vocabulary and the regrouping, so they are
-    checkpointed once instead of tokenizing the text twice.
-    """
-    shared_dir(messages.sparkSession)
-    words = _message_words(messages, wordlists).checkpoint(eager=True)
-    vocab = words.select(F.explode("words").alias("word")).distinct()
-    lemmas = T.lemma_table(vocab, wordlists)
-    return T.map_tokens(words, "words", lemmas, "tokens").select("id", "tokens")
+    """Training tokens per message row: (id, tokens), stop words dropped, then lemmatised."""
+    return T.training_tokens(messages.select("id", "message"), "message", wordlists)
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +48,8 @@ def _strip_lower(c):
 def tokenize_light(requests: DataFrame, wordlists: DataFrame, key: str = "request_id",
                    text: str = "query") -> DataFrame:
     """Serving tokens: words and marks as written, lemmatised, then lower-cased and stripped."""
-    shared_dir(requests.sparkSession)
-    pieces = requests.select(key, TX.words_and_marks(F.col(text)).alias("__p")).checkpoint(eager=True)
-    vocab = pieces.select(F.explode("__p").alias("word")).distinct()
-    lemmas = T.lemma_table(vocab, wordlists)
-    return T.map_tokens(pieces, "__p", lemmas, "tokens", post=_strip_lower).select(key, "tokens")
+    pieces = requests.select(key, TX.words_and_marks(F.col(text)).alias("__p"))
+    return T.lemmatise(pieces, "__p", wordlists, "tokens", _strip_lower).select(key, "tokens")
 
 
 def request_tokens_light(spark: SparkSession, data_dir: str) -> DataFrame:
