@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.decontaminate import find_contamination
-from tidewater.llm.html_extract import extract_text
+from tidewater.llm.html_extract import best_path, extract_text, read_page, text_at
 from tidewater.llm.jaccard import duplicate_groups
 from tidewater.llm.line_windows import dedup_lines
 from tidewater.llm.mixture import balanced_rates, mix_sources
@@ -194,6 +194,20 @@ def test_whole_articles_in_unusual_containers(spark):
         1: f"Title The lead. {body}", 2: f"Title The lead. {body}", 3: f"A short note. Title {body}", 4: f"Title {body}", 5: "Title A short text."}
 
 
+@pytest.mark.parametrize("tag,text", [
+    ("<p data-t=don't>", "It's one text."), ("<p title=\"a > b\" lang='x>y'>", "It's one text."), ("<p data-t=\"open>", "It's one text."),
+    ("<p 'odd' \" x=1>", "It's one text."), ("<img alt = 'a>b'><p>", "It's one text.")])
+def test_quotes_in_attributes_lose_no_text(tag, text):
+    page = read_page(f"<body><article>{tag}It's one text.</p></article></body><p unfinished='tag")
+    assert text_at(page, best_path(page)) == text
+
+
+def test_deeply_nested_pages(spark):
+    depth = 50_000
+    page = "<div class=a>" * depth + "Made up text." + "</div>" * depth + "</b>" * depth
+    assert extract_text(spark.createDataFrame([(1, "http://a.b/", page)], "page_id long, url string, html string")).first().text == "Made up text."
+
+
 def test_quality_measures_and_rules(spark):
     good = made_up(5, 300)
     texts = [*good, " ".join(w + "$$$" for w in good[0].split()), "a b c " * 40, "short", None]

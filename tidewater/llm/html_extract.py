@@ -9,8 +9,10 @@ its own one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -19,11 +21,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.url_filter import url_host
 
-#: Comments, declarations, elements whose content is no text, and tags with their attributes.
+#: Comments, declarations, elements whose content is no text, and tags with their attributes. Only a
+#: quote right after an equals sign starts a quoted value, which may hold a closing bracket.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(script|style|noscript|template|textarea|select|iframe|svg|title|object|canvas|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*+(?>\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S | re.I)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,7 +47,7 @@ WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Node:
-    """An open element: its tag, whether its text is left out, the container and the aside that it is or lies in, and whether it is in a link."""
+    """An open element: its tag, whether its text is left out, the container and the aside that it is or lies in, and whether it is in a link or an article."""
 
     tag: str
     hidden: bool
@@ -52,6 +55,7 @@ class Node:
     index: int
     aside: int = 0
     link: bool = False
+    article: bool = False
 
 
 @dataclass
@@ -68,10 +72,13 @@ class Aside:
 
 @dataclass
 class Page:
-    """Text pieces as (container index, text, starts a block, in a link), the containers as (path, parent), and the containers of main headings."""
+    """Text pieces as (container index, text, starts a block, in a link), the containers as (path, parent, tag), and the containers of main headings.
+
+    A path is a digest of its steps, so that its length doesn't grow with the depth.
+    """
 
     pieces: list[tuple[int, str, bool, bool]] = field(default_factory=list)
-    containers: list[tuple[str, int]] = field(default_factory=lambda: [("", -1)])
+    containers: list[tuple[str, int, str]] = field(default_factory=lambda: [("", -1, "")])
     headings: list[int] = field(default_factory=list)
 
 
@@ -103,6 +110,12 @@ def read_page(html: str, wrappers: frozenset[int] | None = None) -> Page:
     """
     page, stack, at, broken = Page(), [Node("", False, "", 0)], 0, True
     asides = [Aside(-1, -1, False, False)]
+    opened: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
     for token in TOKEN.finditer(html):
         if token.start() > at:
             top = stack[-1]
@@ -117,9 +130,9 @@ def read_page(html: str, wrappers: frozenset[int] | None = None) -> Page:
             continue
         broken |= tag not in INLINE
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if tag in INLINE and stack[depth].tag not in INLINE:
                     break
@@ -129,13 +142,13 @@ def read_page(html: str, wrappers: frozenset[int] | None = None) -> Page:
         if tag not in INLINE:  # a new block ends an open paragraph and the inline elements in it
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == "p":
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth].tag not in INLINE:
                     break
         top = stack[-1]
         words = _mark_words(attributes)
-        is_aside = token.start() not in (wrappers or ()) and _is_aside(tag, words, any(n.tag in ("article", "main") for n in stack))
+        is_aside = token.start() not in (wrappers or ()) and _is_aside(tag, words, top.article)
         hidden, path, index, aside = top.hidden or is_aside, top.path, top.index, top.aside
         if is_aside:
             aside = len(asides)
@@ -147,10 +160,11 @@ def read_page(html: str, wrappers: frozenset[int] | None = None) -> Page:
         if tag in CONTAINERS and not hidden:
             names = " ".join(filter(None, CLASS.findall(attributes)[0])) if "class" in attributes.lower() and CLASS.search(attributes) else ""
             kinds = sorted({re.sub(r"\d+", "#", name) for name in names.lower().split()})
-            path = f"{path}>{'.'.join([tag, *kinds])}"
+            path = blake2b(f"{path}>{'.'.join([tag, *kinds])}".encode(errors="replace"), digest_size=12).hexdigest()
             index = len(page.containers)
-            page.containers.append((path, top.index))
-        stack.append(Node(tag, hidden, path, index, aside, top.link or tag == "a"))
+            page.containers.append((path, top.index, tag))
+        opened[tag] += 1
+        stack.append(Node(tag, hidden, path, index, aside, top.link or tag == "a", top.article or tag in ("article", "main")))
     if at < len(html):
         asides[stack[-1].aside].plain += len(html[at:].strip())
         if not stack[-1].hidden:
@@ -179,7 +193,7 @@ def best_path(page: Page) -> str:
     outwards = [at]
     while outwards[-1]:
         outwards.append(page.containers[outwards[-1]][1])
-    tags = {i: re.split(r"[>.]", page.containers[i][0].rpartition(">")[2])[0] for i in outwards}
+    tags = {i: page.containers[i][2] for i in outwards}
     whole = next(i for i in outwards if plain[i] == plain[0])
     article = next((i for i in outwards if tags[i] == "article" and headings[i] and headings[i] == headings[0]), 0)
     return page.containers[max(whole, next((i for i in outwards if tags[i] == "main"), article))][0]
@@ -188,7 +202,7 @@ def best_path(page: Page) -> str:
 def _inside(page: Page, path: str) -> list[bool]:
     """Whether each container has that path or lies in one that has."""
     inside = [False] * len(page.containers)
-    for index, (own, parent) in enumerate(page.containers):
+    for index, (own, parent, _) in enumerate(page.containers):
         inside[index] = own == path or parent >= 0 and inside[parent]
     return inside
 
