@@ -135,4 +135,4 @@ def mix_sources(docs: DataFrame, group: str = "source", weights: tuple[float, ..
     targets = stored(weighted_targets(cells, group, weights), "targets")
     rates = balanced_rates(targets.select(group, "size"), {group: targets})
     rated = _match(_match(sizes, rates.select(group, "rate"), group), targets.select(group, F.col("size").alias("source_size"), "target"), group)
-    return round_copies(rated, group).drop("rate")
+    return round_copies(rated, group).drop("rate").withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0))
