@@ -41,9 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the final mix with their number of copies; those without a copy go."""
-    mixed = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(mixed, "doc_id")
+    """Documents of the final mix with their number of copies; those without a copy go.
+
+    Rows that share a doc_id, or have none, get the highest count among them.
+    """
+    mixed = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    return docs.drop("copies").join(mixed, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).drop("mixed_id")
 
 
 STAGES = [
