@@ -1,9 +1,11 @@
 """Tail probabilities and the Shapiro-Wilk statistic against known values and direct sums."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.functions import special as S
 
@@ -71,3 +73,9 @@ def test_published_critical_values():
     assert S.lilliefors_p(20, 0.190) == pytest.approx(0.05, rel=0.15)
     # Shapiro-Wilk, n = 3: p is exact, zero at the smallest possible W of 0.75
     assert S.shapiro_p(3, 0.75) == 0.0 and S.shapiro_p(3, 1.0) == pytest.approx(1.0)
+
+
+def test_normal_quantile_column(spark):
+    p = [1e-300, 1e-12, 1e-5, 0.01, 0.0749, 0.0751, 0.3, 0.5, 0.7, 0.925, 0.9251, 0.99999]
+    rows = spark.createDataFrame([(v,) for v in p], "p double").select("p", S.norm_ppf_col(F.col("p")).alias("z")).collect()
+    assert all(math.isclose(r.z, NormalDist().inv_cdf(r.p), rel_tol=1e-13, abs_tol=1e-15) for r in rows)

@@ -14,6 +14,7 @@ and Wilkinson (1986), and the Shapiro-Wilk normalising transform of Royston (199
 from __future__ import annotations
 
 import math
+from functools import reduce
 import sys
 
 import numpy as np
@@ -52,11 +53,33 @@ def norm_cdf_col(z: Column) -> Column:
     return F.lit(0.5) * erfc
 
 
+# Coefficients of Wichura's rational approximations of the normal quantile (AS 241), lowest power
+# first: numerator and denominator for the centre, the shoulders and the far tails.
+_CENTRE = ([3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+            4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3],
+           [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+            2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3])
+_SHOULDER = ([1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+              1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4],
+             [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+              1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9])
+_TAIL = ([6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+          2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7],
+         [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+          7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15])
+
+
+def _ratio_col(coefficients: tuple[list[float], list[float]], x: Column) -> Column:
+    top, bottom = (reduce(lambda value, c: value * x + c, reversed(part), F.lit(0.0)) for part in coefficients)
+    return top / bottom
+
+
 def norm_ppf_col(p: Column) -> Column:
-    """Standard normal quantile as a JVM column expression (commons-math3 ``Erf.erfcInv``)."""
-    arg = (F.lit(2.0) * p).cast("double")
-    inv = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfcInv"), arg).cast("double")
-    return F.lit(-_SQRT2) * inv
+    """Standard normal quantile of 0 < p < 1 as a column expression, to about 16 digits."""
+    q = p - 0.5
+    r = F.sqrt(-F.log(F.least(p, 1 - p)))
+    side = F.when(r <= 5, _ratio_col(_SHOULDER, r - 1.6)).otherwise(_ratio_col(_TAIL, r - 5))
+    return F.when(F.abs(q) <= 0.425, q * _ratio_col(_CENTRE, 0.180625 - q * q)).otherwise(F.signum(q) * side)
 
 
 # ------------------------------------------------------- incomplete beta and gamma

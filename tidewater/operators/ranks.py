@@ -19,21 +19,34 @@ from pyspark.sql import functions as F
 from tidewater.session import shared_dir
 
 
-def value_positions(long: DataFrame, keys: list[str], value: str, buckets: int = 32) -> DataFrame:
+#: Distinct values that one range bucket holds on average.
+BUCKET_VALUES = 100_000
+
+
+def value_positions(long: DataFrame, keys: list[str], value: str, buckets: int | None = None,
+                    count: str | None = None) -> DataFrame:
     """For each distinct (keys, value): cnt, rows_before (rows of the group with a smaller value)
-    and total (rows of the group). NULL values are ignored."""
-    counts = (long.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")))
+    and total (rows of the group). NULL values are ignored.
+
+    The number of buckets follows the distinct values of the largest group, so that a task's
+    share stays the same as data grows; ``buckets`` sets it directly. ``count`` names a column
+    that says how often a row stands.
+    """
+    shared_dir(long.sparkSession)
+    counts = (long.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg((F.sum(count) if count else F.count(F.lit(1))).alias("cnt")).checkpoint(eager=True))
+    if buckets is None:
+        largest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        buckets = -(-largest // BUCKET_VALUES)
     if buckets <= 1:
         bucketed = counts.withColumn("__b", F.lit(0))
-        offsets = bucketed.groupBy(*keys, "__b").agg(F.sum("cnt").alias("__bn"))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 1000).alias("__bounds"))
-        # one row per group with a fixed-length array: small and bounded
+        bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, max(1000, 10 * buckets)).alias("__bounds"))
+        # one row per group with a short array of limits
         bucketed = counts.join(F.broadcast(bounds), keys).withColumn(
             "__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
-        offsets = bucketed.groupBy(*keys, "__b").agg(F.sum("cnt").alias("__bn"))
+    offsets = bucketed.groupBy(*keys, "__b").agg(F.sum("cnt").alias("__bn"))
     wb = Window.partitionBy(*keys).orderBy("__b")
     offsets = offsets.select(
         *keys, "__b",
@@ -49,9 +62,10 @@ def value_positions(long: DataFrame, keys: list[str], value: str, buckets: int =
     )
 
 
-def average_ranks(long: DataFrame, keys: list[str], value: str, buckets: int = 32) -> DataFrame:
+def average_ranks(long: DataFrame, keys: list[str], value: str, buckets: int | None = None,
+                  count: str | None = None) -> DataFrame:
     """Rank of each distinct (keys, value), ties sharing the mean of their positions."""
-    pos = value_positions(long, keys, value, buckets)
+    pos = value_positions(long, keys, value, buckets, count)
     return pos.withColumn("avg_rank", F.col("rows_before") + (F.col("cnt") + 1) / F.lit(2.0))
 
 

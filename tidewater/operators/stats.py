@@ -7,46 +7,73 @@ one row of sufficient statistics (see :mod:`tidewater.functions.special`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import special as S
 from tidewater.operators.ranks import average_ranks, value_positions
+from tidewater.session import shared_dir
 
 
 # ------------------------------------------------------------------ correlation
 
+def _pair_sums(batches: Iterator[pa.RecordBatch], centres: list[float]) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of columns: count, sums and extremes over the rows that have both values."""
+    k = len(centres)
+    sums = {name: np.zeros((k, k)) for name in ("n", "sx", "sxx", "sxy")}
+    low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - centres
+        present = ~np.isnan(values)
+        x, m = np.where(present, values, 0.0), present.astype(float)
+        for name, part in (("n", m.T @ m), ("sx", x.T @ m), ("sxx", (x * x).T @ m), ("sxy", x.T @ x)):
+            sums[name] += part
+        for j in range(k):
+            rows = values[present[:, j]]
+            if len(rows):
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(rows))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(rows))
+    i, j = np.triu_indices(k)
+    columns = {"i": i.astype(np.int32), "j": j.astype(np.int32), "n": sums["n"][i, j].astype(np.int64), "sa": sums["sx"][i, j], "sb": sums["sx"][j, i],
+               "saa": sums["sxx"][i, j], "sbb": sums["sxx"][j, i], "sab": sums["sxy"][i, j],
+               "a_low": low[i, j], "a_high": high[i, j], "b_low": low[j, i], "b_high": high[j, i]}
+    yield pa.RecordBatch.from_pydict(columns)
+
+
 def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     """Pearson r of every ordered pair (x, y), x = y included, each pair on the rows where
     both are present (NULL and NaN are missing): (x, y, n, r).
 
-    Each row is unpivoted into its feature pairs (a fixed expansion set by the feature
-    count), and the pairs are grouped with co-moment aggregates; partial aggregation leaves
-    one small buffer per pair and task before the shuffle. r is NULL when n < 2 or either
-    side is constant on those rows, and exactly 1 on the diagonal otherwise.
+    Each task multiplies blocks of rows as matrices and sends one row of sums per pair, so
+    the shuffle depends on the number of features only. Values are taken relative to their
+    column's mean, which keeps the sums exact enough to subtract. r is NULL when n < 2 or
+    either side is constant on those rows, and exactly 1 on the diagonal otherwise.
     """
-    cols = [F.nanvl(F.col(f"`{f}`").cast("double"), F.lit(None).cast("double")).alias(f"__c{i}")
-            for i, f in enumerate(features)]
-    base = df.select(*cols)
-    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
-    stack = ", ".join(f"{i}, {j}, __c{i}, __c{j}" for i, j in pairs)
-    long = base.selectExpr(f"stack({len(pairs)}, {stack}) AS (i, j, a, b)").where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    g = long.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.var_pop("a").alias("va"),
-                                   F.var_pop("b").alias("vb"), F.covar_pop("a", "b").alias("cab"))
-    # every pair gets a row, n = 0 when no row has both values (the pair list is schema-sized)
-    all_pairs = df.sparkSession.createDataFrame(pairs, "i int, j int")
-    g = all_pairs.join(g, ["i", "j"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    base = df.select(*[F.nanvl(F.col(f"`{f}`").cast("double"), F.lit(None).cast("double")).alias(f"__c{i}")
+                       for i, f in enumerate(features)])
+    centres = [m or 0.0 for m in base.agg(*[F.avg(c) for c in base.columns]).first()]
+    schema = "i int, j int, n long, " + ", ".join(f"{c} double" for c in ("sa", "sb", "saa", "sbb", "sab", "a_low", "a_high", "b_low", "b_high"))
+    g = base.mapInArrow(lambda batches: _pair_sums(batches, centres), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.min(c).alias(c) for c in ("a_low", "b_low")], *[F.max(c).alias(c) for c in ("a_high", "b_high")])
+    n = F.when(F.col("n") >= 2, F.col("n"))
+    spread = lambda c: F.col(f"s{c}{c}") - F.col(f"s{c}") * F.col(f"s{c}") / n
+    ok = (n >= 2) & (F.col("a_low") < F.col("a_high")) & (F.col("b_low") < F.col("b_high"))
     r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-        ok, F.col("cab") / F.sqrt(F.col("va") * F.col("vb")))
+        ok, (F.col("sab") - F.col("sa") * F.col("sb") / n) / F.sqrt(spread("a") * spread("b")))
+    # every pair gets a row, n = 0 when there are no rows at all (the pair list is schema-sized)
+    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
+    g = df.sparkSession.createDataFrame(pairs, "i int, j int").join(g.select("i", "j", "n", r.alias("r")), ["i", "j"], "left")
     names = F.array(*[F.lit(f) for f in features])
-    per_pair = g.select(F.element_at(names, F.col("i") + 1).alias("x"),
-                        F.element_at(names, F.col("j") + 1).alias("y"),
-                        F.col("n").cast("long").alias("n"), r.alias("r"))
-    mirrored = per_pair.where(F.col("x") != F.col("y")).select(
-        F.col("y").alias("x"), F.col("x").alias("y"), "n", "r")
-    return per_pair.unionByName(mirrored)
+    per_pair = g.select(F.get(names, F.col("i")).alias("x"), F.get(names, F.col("j")).alias("y"),
+                        F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
+    both_ways = F.when(F.col("x") == F.col("y"), F.array(F.struct("x", "y"))).otherwise(
+        F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"))))
+    return per_pair.select(F.explode(both_ways).alias("pair"), "n", "r").select("pair.x", "pair.y", "n", "r")
 
 
 def correlation_edges(matrix: DataFrame, threshold: float = 0.7, drop_perfect: bool = False) -> DataFrame:
@@ -65,24 +92,26 @@ def correlation_degree(edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("y")).alias("partners"))
 
 
-def pearson_by(long: DataFrame, key: str, a: str, b: str) -> DataFrame:
-    """Per ``key``: n and Pearson r of columns a and b over rows where both are present."""
-    x, y = F.col(a), F.col(b)
-    g = long.groupBy(key).agg(F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
-                              F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
-    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    return g.select(key, F.col("n").cast("long").alias("n"), r.alias("r"))
+def spearman(pairs: DataFrame, key: str = "feature", x: str = "x", y: str = "y", count: str | None = None) -> DataFrame:
+    """Spearman rho per ``key`` with average ranks, ranks taken within each key's complete
+    pairs: (key, n, rho). ``count`` names a column that says how often a row stands.
+
+    Rows are first counted by (key, x, y); ranks and sums come from that table alone.
+    """
+    shared_dir(pairs.sparkSession)
+    table = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(key, x, y).agg(
+        (F.sum(count) if count else F.count(F.lit(1))).alias("__n")).checkpoint(eager=True)
 
+    def centred(value: str, name: str) -> DataFrame:  # the mean rank of n rows is (n + 1) / 2
+        ranks = average_ranks(table, [key], value, count="__n")
+        return ranks.select(key, value, (F.col("avg_rank") - (F.col("total") + 1) / 2).alias(name))
 
-def spearman(pairs: DataFrame, key: str = "feature", x: str = "x", y: str = "y", buckets: int = 32) -> DataFrame:
-    """Spearman rho per ``key`` with average ranks, ranks taken within each key's complete
-    pairs: (key, n, rho). Ranks are exact and computed without a whole-column window."""
-    complete = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    rx = average_ranks(complete, [key], x, buckets).select(key, x, F.col("avg_rank").alias("__rx"))
-    ry = average_ranks(complete, [key], y, buckets).select(key, y, F.col("avg_rank").alias("__ry"))
-    ranked = complete.join(rx, [key, x]).join(ry, [key, y])
-    return pearson_by(ranked, key, "__rx", "__ry").withColumnRenamed("r", "rho")
+    ranked = table.join(centred(x, "__rx"), [key, x]).join(centred(y, "__ry"), [key, y])
+    product = lambda a, b: F.sum(F.col("__n") * F.col(a) * F.col(b))
+    g = ranked.groupBy(key).agg(F.sum("__n").cast("long").alias("n"), product("__rx", "__rx").alias("sxx"),
+                                product("__ry", "__ry").alias("syy"), product("__rx", "__ry").alias("sxy"))
+    rho = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return g.select(key, "n", rho.alias("rho"))
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -184,11 +213,11 @@ def chi_square_uniform(mom: DataFrame, key: str = "feature") -> DataFrame:
 
 
 def ecdf_distance(long: DataFrame, mom: DataFrame, center: Column, scale: Column, key: str = "feature",
-                  x: str = "x", buckets: int = 32) -> DataFrame:
+                  x: str = "x") -> DataFrame:
     """KS distance per key between the sample and N(center, scale): largest of F(x) - Phi(z)
     and Phi(z) - F-(x) over the distinct values. ``center``/``scale`` are expressions over
     the columns of ``mom``."""
-    pos = value_positions(long, [key], x, buckets)
+    pos = value_positions(long, [key], x)
     params = mom.select(key, center.alias("__c"), scale.alias("__s"))
     j = pos.join(F.broadcast(params), key)
     z = (F.col(x) - F.col("__c")) / F.col("__s")
@@ -221,7 +250,7 @@ def ks_normal(long: DataFrame, mom: DataFrame, mu: float = 0.0, sigma: float = 1
 
 
 def shapiro_wilk(long: DataFrame, mom: DataFrame, key: str = "feature", x: str = "x",
-                 chunk: int = 1_000_000, buckets: int = 32) -> DataFrame:
+                 chunk: int = 1_000_000) -> DataFrame:
     """Shapiro-Wilk W on all present values, with Royston's p-value.
 
     Each sorted position i carries the normal score m_i; W needs sum m_i x_(i), sum m_i^2
@@ -229,7 +258,7 @@ def shapiro_wilk(long: DataFrame, mom: DataFrame, key: str = "feature", x: str =
     cumulative counts of each distinct value, in chunks spread over tasks, so a value held
     by many rows is not expanded inside one task.
     """
-    pos = value_positions(long, [key], x, buckets)
+    pos = value_positions(long, [key], x)
     n = F.col("total")
     chunks = pos.select(key, x, "rows_before", "cnt", "total",
                         F.explode(F.sequence(F.lit(0), F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias("__k"))

@@ -116,20 +116,17 @@ def target_rank_encoding(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 def spearman_with_price(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Spearman rank correlation of each feature (and each encoded category) with price."""
     listings = _listings(spark, data_dir)
-    names = FT.feature_names(listings)
-    long = FT.numeric_features_long(listings, as_of, names).where(F.col("feature") != "price")
-    prepared = FT.prepare_listings(listings, as_of)
-    enc = target_encode(prepared)
+    names = [c for c in FT.feature_names(listings) if c != "price"]
+    prepared = FT.prepare_listings(listings, as_of, keep_all=True).withColumn("price", F.nanvl("price", F.lit(None).cast("double")))
+    stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in names)
+    numeric = prepared.selectExpr("price AS y", f"stack({len(names)}, {stack}) AS (feature, x)").where(~F.isnan("x"))
+    categories = _qualitative_long(prepared)
+    counted = categories.groupBy("feature", "value", F.col("price").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    encoded = counted.join(ST.target_rank_levels(categories), ["feature", "value"]).select(
+        F.concat("feature", F.lit("_E")).alias("feature"), F.col("level_rank").cast("double").alias("x"), "y", "n")
+    rho = ST.spearman(numeric.withColumn("n", F.lit(1)).unionByName(encoded), count="n")
     enc_cols = [f"{f}_E" for f in FT.QUALITATIVE]
-    stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in enc_cols)
-    enc_long = enc.selectExpr("id", f"stack({len(enc_cols)}, {stack}) AS (feature, x)").where(F.col("x").isNotNull())
-    price = prepared.select("id", F.nanvl(F.col("price"), F.lit(None).cast("double")).alias("y")).where(
-        F.col("y").isNotNull())
-    # the pairs feed two rank computations and the final join: materialise them once
-    shared_dir(spark)
-    pairs = long.unionByName(enc_long).join(price, "id").checkpoint(eager=True)
-    rho = ST.spearman(pairs, "feature", "x", "y")
-    all_names = spark.createDataFrame([(c,) for c in names if c != "price"] + [(c,) for c in enc_cols],
+    all_names = spark.createDataFrame([(c,) for c in names + enc_cols],
                                       "feature string")
     res = all_names.join(rho, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "rho")
