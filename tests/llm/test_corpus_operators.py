@@ -213,7 +213,32 @@ def test_quality_measures_and_rules(spark):
     texts = [*good, " ".join(w + "$$$" for w in good[0].split()), "a b c " * 40, "short", None]
     rows = {r.doc_id: r for r in judge_quality(docs_of(spark, texts)).collect()}
     assert all(rows[i].kept for i in range(300)) and not any(rows[i].kept for i in range(300, 304))
-    assert rows[300].failed == ["symbols_per_word"] and rows[300].n_symbols == 180 and rows[301].n_repeat_words == 120
+    assert rows[300].failed == ["symbols_per_word", "word_length"] and rows[300].n_symbols == 180 and rows[301].n_repeat_words == 120
+
+
+def test_quality_counts_equal_direct_ones(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(["a", "b", "é", "#", " ", " ", "\n", "\t", "\u00a0", "<"]) for _ in range(rng.randint(0, 200))) for _ in range(200)]
+    rows = {r.doc_id: r for r in judge_quality(docs_of(spark, [*texts, None])).collect()}
+    assert len(rows) == 201
+    for i, text in enumerate([*texts, ""]):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[j:j + 3]) for j in range(len(words) - 2)]
+        repeated = {j + k for j, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+        assert (rows[i].n_words, rows[i].word_chars, rows[i].n_symbols, rows[i].n_dup_lines, rows[i].n_repeat_words) == expected
+        assert rows[i].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_quality_cutoffs_follow_their_group(spark):
+    usual = made_up(9, 400)
+    long_words = [re.sub(r"(\S+)", r"\1\1\1", text) for text in made_up(10, 400)]
+    row = lambda i, text, lang: (i, text, lang, "web", len(text))
+    docs = [row(i, t, "en") for i, t in enumerate(usual)] + [row(400 + i, t, "de") for i, t in enumerate(long_words)]
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame([*docs, row(800, long_words[0], "en")], SCHEMA)).collect()}
+    assert all(found[i].kept for i in range(800)) and found[800].failed == ["word_length"]
+    assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_classifier_rejects_faults_it_has_labels_for(spark):
