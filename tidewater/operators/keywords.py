@@ -75,3 +75,48 @@ def language_of(texts: DataFrame, text: str, stop_words: dict[str, list[str]]) -
     clear = (best[0]["n"] > 0) & (best[0]["n"] > F.coalesce(best[1]["n"], F.lit(0)))
     return found.withColumn("language", F.when(clear, best[0]["language"]).otherwise(F.lit("unknown"))).drop(
         "__words", *[f"__{language}" for language in stop_words])
+
+
+def word_pairs(texts: DataFrame, words: str, k: int = 200) -> DataFrame:
+    """The ``k`` pairs of successive words that occur most beyond chance: rank, phrase, n, score.
+
+    The score is the log-likelihood ratio of the two-way table of first and second words. Only
+    pairs that are more frequent than their words alone would make them count.
+    """
+    shared_dir(texts.sparkSession)
+    following = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(0))),
+                           lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+    counts = texts.select(F.explode(following).alias("pair")).groupBy("pair.x", "pair.y").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).scalar()
+    cells = (counts.join(counts.groupBy("x").agg(F.sum("n").alias("a")), "x").join(counts.groupBy("y").agg(F.sum("n").alias("b")), "y")
+             .withColumn("total", total).where(_exact("n", "total") > _exact("a", "b")))
+    n, a, b, total = (F.col(c).cast("double") for c in ("n", "a", "b", "total"))
+
+    def part(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * total / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(n, a, b) + part(a - n, a, total - b) + part(b - n, total - a, b) + part(total - a - b + n, total - a, total - b))
+    best = [F.col("score").desc(), F.col("phrase").asc()]
+    top = cells.select(F.concat_ws(" ", "x", "y").alias("phrase"), "n", F.bround(score, 6).alias("score")).orderBy(*best).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*best)).cast("int").alias("rank"), "phrase", "n", "score")
+
+
+def vocabulary_drift(texts: DataFrame, group: str, known: DataFrame) -> DataFrame:
+    """How far the words of each group of texts depart from ``known`` words.
+
+    ``texts`` holds ``group`` and an array ``words``, ``known`` an array ``words``. Returns per
+    group n_texts, n_words, unknown_share (of its words) and divergence, the Jensen-Shannon
+    divergence in bits of the word frequencies. Known words that a group lacks add half their
+    share, so only words that occur in it are joined.
+    """
+    shared_dir(texts.sparkSession)
+    usual = known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("m")).checkpoint(eager=True)
+    sizes = texts.groupBy(group).agg(F.count(F.lit(1)).alias("n_texts"), F.coalesce(F.sum(F.size("words")), F.lit(0)).cast("long").alias("n_words"))
+    counts = texts.select(group, F.explode("words").alias("word")).groupBy(group, "word").agg(F.count(F.lit(1)).alias("n"))
+    p, q = F.col("n") / F.col("n_words"), F.coalesce(F.col("m") / F.col("total"), F.lit(0.0))
+    middle = (p + q) / 2
+    terms = p * F.log2(p / middle) + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0) - q
+    per_group = (counts.join(usual, "word", "left").join(F.broadcast(usual.agg(F.sum("m").alias("total")))).join(sizes, group)  # one row of totals
+                 .groupBy(group).agg((F.sum(F.when(F.col("m").isNull(), F.col("n")).otherwise(0)) / F.first("n_words")).alias("unknown_share"),
+                                     F.when(F.first("total") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.sum(terms) + 1) / 2))).alias("divergence")))
+    return sizes.join(per_group, group, "left").select(group, "n_texts", "n_words", "unknown_share", "divergence")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import as_of_date, iso_date, parse_money, weekday_name
@@ -168,3 +168,31 @@ def monthly_earnings(calendar: DataFrame, listings: DataFrame, as_of: str = DEFA
 def area_monthly_earnings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Estimated earnings of homes per area and month from their booked future nights."""
     return monthly_earnings(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)
+
+
+def free_stretches(calendar: DataFrame, listings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Runs of free future nights that guests can book, with length and total price.
+
+    A night is one listing and date, however many rows repeat it. It is free if all its rows say
+    so, costs their lowest price and asks for their longest minimum stay. A run can be booked if
+    a stay that starts on one of its nights fits into it. total_price is NULL if a night has none.
+    """
+    minimum = F.coalesce(F.max("minimum_nights"), F.lit(1)).cast("long")
+    nights = (calendar.where(days_after(as_of)).join(listings.select(F.col("id").alias("listing_id")), "listing_id", "left_semi")
+              .groupBy("listing_id", iso_date("date").alias("date"))
+              .agg(F.bool_and(F.col("available") == "t").alias("free"), F.min(parse_money("price")).alias("price"), minimum.alias("minimum"))
+              .where("free"))
+    # consecutive dates keep the same distance from their position in the listing
+    position = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
+    day = F.unix_date("date")
+    runs = nights.withColumn("run", day - position).groupBy("listing_id", "run").agg(
+        F.min("date").alias("first_night"), F.max("date").alias("last_night"), F.count(F.lit(1)).cast("int").alias("nights"),
+        F.when(F.count("price") == F.count(F.lit(1)), F.sum("price")).cast("decimal(28,2)").alias("total_price"),
+        F.min(day + F.col("minimum")).alias("earliest_end"))
+    return runs.where(F.col("earliest_end") <= F.unix_date("last_night") + 1).select(
+        "listing_id", "first_night", "last_night", "nights", "total_price")
+
+
+def bookable_stays(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each home's stretches of free future nights that guests can book."""
+    return free_stretches(read_table(spark, data_dir, "calendar"), read_table(spark, data_dir, "listings"), as_of)

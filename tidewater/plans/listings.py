@@ -198,3 +198,24 @@ def most_reviewed_listings(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top.select("listing_id", "host_name", "neighbourhood", "latitude", "longitude",
                       F.col("n_reviews").cast("long").alias("n_reviews"),
                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+def portfolios(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each host runs: listings, areas, the area with most of them, median price and reviews.
+
+    Reviews are counted once per id and summed per listing before they meet the listings.
+    """
+    per_listing = reviews.select("listing_id", "id").distinct().groupBy(F.col("listing_id").alias("id")).agg(F.count(F.lit(1)).alias("reviews"))
+    homes = listings.select("id", "host_id", "host_name", F.col("neighbourhood_cleansed").alias("area"),
+                            F.nanvl("price", F.lit(None).cast("double")).alias("price")).join(per_listing, "id", "left")
+    hosts = homes.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.min(F.when(F.col("host_name").isNotNull(), F.struct("id", "host_name")))["host_name"].alias("host_name"),
+        F.percentile("price", 0.5).alias("median_price"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("n_reviews"))
+    areas = homes.groupBy("host_id", "area").agg(F.count(F.lit(1)).alias("n")).groupBy("host_id").agg(
+        F.count("area").alias("n_areas"), F.min(F.struct(-F.col("n"), "area"))["area"].alias("main_area"))
+    return hosts.join(areas, "host_id").select("host_id", "host_name", "n_listings", "n_areas", "main_area", "median_price", "n_reviews")
+
+
+def host_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes, areas, typical price and reviews of every host, to find professional ones."""
+    return portfolios(_listings(spark, data_dir), read_table(spark, data_dir, "reviews"))

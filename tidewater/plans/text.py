@@ -149,3 +149,23 @@ def review_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews").where(F.col("comments").isNotNull()).select("listing_id", "comments")
     counts = K.language_of(reviews, "comments", stops).groupBy("listing_id", "language").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("listing_id")))
+
+
+def review_phrases(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
+    """Two-word phrases that guests use far more often than chance; each review counts once."""
+    clean = clean_review_text(spark, data_dir).select("id", "clean").dropDuplicates(["id"])
+    return K.word_pairs(clean.select(F.regexp_extract_all(F.lower("clean"), F.lit(TX.REVIEW_WORD), 0).alias("words")), "words", k)
+
+
+def request_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's requests depart from the training messages in their words.
+
+    A request counts once, however often it is sent again, on the UTC date of its arrival.
+    """
+    wordlists = read_table(spark, data_dir, "wordlists")
+    table, _ = labelled(spark, data_dir)
+    known = T.training_tokens(table.select("message"), "message", wordlists, "words")
+    requests = read_table(spark, data_dir, "message_requests").dropDuplicates(["request_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")
+    words = T.training_tokens(requests.select(day, "query"), "query", wordlists, "words")
+    return K.vocabulary_drift(words, "day", known).withColumnRenamed("n_texts", "n_requests")
