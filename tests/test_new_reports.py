@@ -6,7 +6,7 @@ import pytest
 
 from tidewater.operators.keywords import vocabulary_drift, word_pairs
 from tidewater.plans.calendar import free_stretches
-from tidewater.plans.listings import portfolios
+from tidewater.plans.listings import portfolios, rental_data_audit
 
 
 def test_phrase_score(spark):
@@ -43,3 +43,9 @@ def test_portfolios(spark):
     listings = spark.createDataFrame(homes, "id long, host_id long, host_name string, neighbourhood_cleansed string, price double")
     reviews = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (99, 3)], "listing_id long, id long")
     assert sorted(map(tuple, portfolios(listings, reviews).collect())) == [(7, "Ann", 4, 2, "a", 20.0, 2), (8, None, 1, 1, "c", None, 0)]
+
+
+def test_audit_stores_what_fails(spark, sf_small, tmp_path):
+    totals = rental_data_audit(spark, sf_small, f"{tmp_path}/failing").collect()
+    stored = {r.check: r.n for r in spark.read.parquet(f"{tmp_path}/failing").groupBy("check").sum("n").toDF("check", "n").collect()}
+    assert len(totals) == 9 and {r.check: r.n_failed for r in totals if r.n_failed} == stored

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tidewater.operators import describe as D
 from tidewater.operators import features as FT
 from tidewater.operators import profile as P
+from tidewater.operators.audit import audit_rentals
 from tidewater.operators.histogram import histogram
-from tidewater.sources.tables import read_table
+from tidewater.session import fresh_path
+from tidewater.sources.tables import read_table, write_table
 
 AS_OF = FT.DEFAULT_AS_OF
 
@@ -219,3 +221,14 @@ def portfolios(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 def host_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes, areas, typical price and reviews of every host, to find professional ones."""
     return portfolios(_listings(spark, data_dir), read_table(spark, data_dir, "reviews"))
+
+
+def rental_data_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rows checked and failed for nine checks of the rental tables against each other.
+
+    What fails is stored at ``path`` (by default below the shared folder) by the name of its check.
+    """
+    tables = [read_table(spark, data_dir, name) for name in ("listings", "calendar", "reviews", "neighbourhoods")]
+    totals, failing = audit_rentals(*tables)
+    write_table(failing, path or fresh_path(spark, "rental_data_audit"), partition_by=["check"])
+    return totals
