@@ -51,3 +51,16 @@ def test_report_summary(spark):
 def test_profile_of_an_empty_table(spark):
     found = column_profile(spark.createDataFrame([], "a int, b string")).collect()
     assert sorted(tuple(r) for r in found) == [("a", 1, 0, 0, None, 0), ("b", 2, 0, 0, None, 0)]
+
+
+def test_area_words_are_not_shuffled_by_listing(spark, tmp_path, monkeypatch, capsys):
+    from tidewater.operators import keywords
+    from tidewater.plans.text import area_review_terms
+    from tidewater.sources.schemas import SCHEMAS
+
+    for name in ("reviews", "listings", "wordlists"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(keywords, "group_words", lambda counts, *args: counts)
+    area_review_terms(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(neighbourhood" in plan and "hashpartitioning(listing_id" not in plan

@@ -132,13 +132,13 @@ def label_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def area_review_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten words that most set the reviews of each area apart from all other reviews.
 
-    Words are counted per listing before the join, so a listing with many reviews is no hot key.
+    Reviews get their area before their words are counted, so tasks hold a count for each area and
+    word, not for each listing and word, of which there are as many as reviews are long.
     """
     listings = read_table(spark, data_dir, "listings").select(
         F.col("id").alias("listing_id"), F.col("neighbourhood_cleansed").alias("neighbourhood"))
-    words = T.review_words(clean_review_text(spark, data_dir), "clean", "listing_id")
-    per_listing = words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_listing.join(listings, "listing_id").groupBy("neighbourhood", "word").agg(F.sum("n").alias("n"))
+    reviews = clean_review_text(spark, data_dir).select("listing_id", "clean").join(T.small_side(listings), "listing_id")
+    counts = T.review_words(reviews, "clean", "neighbourhood").groupBy("neighbourhood", "word").agg(F.count(F.lit(1)).alias("n"))
     return K.group_words(counts, "neighbourhood", k)
 
 
