@@ -249,3 +249,13 @@ def test_classifier_rejects_faults_it_has_labels_for(spark):
     docs = docs_of(spark, [*texts, None, ""])
     rejected = {r.doc_id for r in score_quality(docs, train_quality_model(docs, labels)).filter("rejected").collect()}
     assert len(toxic - rejected) <= 2 and len(rejected - toxic) <= 2
+
+
+def test_only_offensive_words_reach_the_driver(spark, monkeypatch):
+    from tidewater.llm import weak_labels
+
+    # made-up texts; "vexed" stands for an offensive word
+    texts = [(f"text{i} about {'vexed' if i % 4 == 0 else 'calm'} things", i % 4 == 0) for i in range(400)]
+    monkeypatch.setattr(weak_labels, "counted", lambda *args: pytest.fail("a table of all words goes through the driver"))
+    found = weak_labels.offensive_beginnings(spark.createDataFrame(texts, "text string, toxic boolean"))
+    assert 1 <= len(found) <= 2  # the word and its beginning

@@ -24,7 +24,7 @@ from tidewater.llm.words import text_slices, word_hashes
 LABELLERS = ["symbols", "capitals", "marks", "repeated words", "repeated lines", "offensive words"]
 #: Whole words, and beginnings of so many bytes, which also stand for inflected forms.
 HEADS = (0, 5)
-VOCABULARY, FEATURES = 1 << 20, 1 << 18
+FEATURES = 1 << 18
 
 
 @dataclass
@@ -63,29 +63,21 @@ def offensive_beginnings(labelled: DataFrame, least: int = 6, share: float = 0.0
     """Hashes of word beginnings that mark texts as toxic in ``labelled`` (text, toxic).
 
     A beginning counts if ``least`` toxic texts and the given ``share`` of them hold it, and if
-    it is ``ratio`` times as frequent there as in the other texts. A counter table of fixed size
-    finds the few beginnings that may pass; only these are then counted exactly.
+    it is ``ratio`` times as frequent there as in the other texts. Spark counts them, and only
+    those that pass come to the driver.
     """
-    def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part, data, offsets in text_slices(batch, "text"):
-            for toxic, found in zip(part.column("toxic").to_pylist(), _beginnings(data, offsets)):
-                yield np.append(np.unique(found >> np.uint64(44)).astype(np.int64), VOCABULARY) + bool(toxic) * 2 * VOCABULARY
-
-    counts = counted(labelled, 4 * VOCABULARY, places)
-    clean, texts, toxic, toxic_texts = counts[:VOCABULARY], counts[VOCABULARY], counts[2 * VOCABULARY:3 * VOCABULARY], counts[3 * VOCABULARY]
-    least = max(least, int(share * toxic_texts))
-    frequent = labelled.sparkSession.sparkContext.broadcast((toxic >= least) & (toxic * max(texts, 1) >= 3 * clean * max(toxic_texts, 1)))
-
-    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch, "text"):
-                found = [h[frequent.value[(h >> np.uint64(44)).astype(np.int64)]] for h in _beginnings(data, offsets)]
+                found = _beginnings(data, offsets)
                 marks = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), [len(h) for h in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(marks, pa.bool_())], names=["h", "toxic"])
 
     in_toxic, in_clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    rows = (labelled.mapInArrow(passed, "h long, toxic boolean").groupBy("h").agg(in_toxic.alias("t"), in_clean.alias("c"))
-            .filter((F.col("t") >= least) & (F.col("t") * int(texts) >= ratio * (F.col("c") + 0.5) * int(toxic_texts))).select("h").collect())
+    toxic_texts, texts = labelled.agg(in_toxic, in_clean).first()
+    least = max(least, int(share * toxic_texts))
+    rows = (labelled.mapInArrow(beginnings, "h long, toxic boolean").groupBy("h").agg(in_toxic.alias("t"), in_clean.alias("c"))
+            .filter((F.col("t") >= least) & (F.col("t") * texts >= ratio * (F.col("c") + 0.5) * toxic_texts)).select("h").collect())
     return np.sort(np.array([r.h for r in rows], np.int64).view(np.uint64))
 
 
@@ -173,13 +165,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, votes, beginnings in votes_of(batch):
-                places = [_feature_places(b) for b in beginnings]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(votes), pa.array(places, pa.list_(pa.int64()))], names=["doc_id", "votes", "places"])
+                places = [_feature_places(b).astype(np.int32).tobytes() for b in beginnings]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(votes), pa.array(places, pa.binary())], names=["doc_id", "votes", "places"])
 
     parts = max(1, int(everything.sum() * 1.1) // max_training)
     sample = texts.filter((F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(parts)) == 0) & F.col("doc_id").isNotNull())
-    rows = sample.mapInArrow(examples, "doc_id long, votes long, places array<long>").toLocalIterator()
-    train = sorted(((r.doc_id, r.votes, np.array(r.places, np.int32)) for r in rows), key=lambda r: (r[0] * 2654435761 % 2**32, r[1]))
+    rows = sample.mapInArrow(examples, "doc_id long, votes long, places binary").toLocalIterator()
+    train = sorted(((r.doc_id, r.votes, np.frombuffer(r.places, np.int32)) for r in rows), key=lambda r: (r[0] * 2654435761 % 2**32, r[1]))
     return QualityModel(offensive, fires, shares, *_train([(words, votes, posterior[votes]) for _, votes, words in train]))
 
 
